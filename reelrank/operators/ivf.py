@@ -1,0 +1,110 @@
+"""Approximate top-k by dot product with an inverted-file (IVF) index.
+
+Items are clustered with MLlib k-means; each query scores only the items of
+the clusters whose centroids score best against it, instead of every item.
+Scores of returned items are exact, only some of the true best items may be
+missed.  Each query probes at least ``probes`` clusters and keeps adding
+clusters in centroid-score order until they hold enough items to fill its
+``k`` plus its exclusions, so it returns as many rows as the exact search.
+
+Pairing is an equi-join on cluster id: query rows are replicated once per
+probed cluster and blocked per cluster, so no block meets an item block it
+does not need.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelrank.functions import RANK, dot
+from reelrank.operators.scoring import QUERY_BLOCK, _PAIR_SCHEMA, _best_of_block
+
+
+def cluster_items(items: DataFrame, n_clusters: int, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Assign items to k-means clusters.  Returns ``item_id, features,
+    cluster`` and the centroid table ``cluster, centroid, n_items``."""
+    data = items.select("item_id", "features", array_to_vector("features").alias("_v"))
+    model = KMeans(k=n_clusters, seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=20).fit(data)
+    assigned = model.transform(data).select("item_id", "features", "cluster")
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_items"))
+    # per-cluster mean of member vectors: the centroids as a small table
+    centroids = (
+        assigned.groupBy("cluster")
+        .agg(*[F.avg(F.col("features")[i]).alias(f"_c{i}") for i in range(RANK)])
+        .select("cluster", F.array(*[F.col(f"_c{i}") for i in range(RANK)]).alias("centroid"))
+        .join(sizes, "cluster")
+    )
+    return assigned, centroids
+
+
+def approx_top_k_by_dot(
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    key: str = "user_id",
+    vec: str = "profile",
+    exclude: DataFrame | None = None,
+    rank_col: str = "rec_rank",
+    n_clusters: int | None = None,
+    probes: int | None = None,
+    seed: int = 42,
+) -> DataFrame:
+    """Like :func:`reelrank.operators.scoring.top_k_by_dot` with a fixed
+    ``k``, scoring only the probed clusters."""
+    n_items = items.count()
+    n_clusters = n_clusters or max(1, int(round(math.sqrt(n_items) / 2)))
+    probes = probes or max(1, math.ceil(n_clusters / 3))
+    assigned, centroids = cluster_items(items.select("item_id", "features"), n_clusters, seed)
+
+    q = queries.select(F.col(key).alias("_key"), F.col(vec).alias("_vec"))
+    if exclude is not None:
+        n_excl = exclude.select(F.col(key).alias("_key"), "item_id").distinct().groupBy("_key").agg(
+            F.count(F.lit(1)).alias("_n_excl")
+        )
+        q = q.join(n_excl, "_key", "left")
+    else:
+        q = q.withColumn("_n_excl", F.lit(0))
+    q = q.withColumn("_kk", F.lit(k) + F.coalesce("_n_excl", F.lit(0)))
+
+    # every query against the (few) centroids: a broadcast of #clusters rows
+    cscore = q.crossJoin(F.broadcast(centroids)).withColumn("_cs", dot("_vec", "centroid"))
+    order = Window.partitionBy("_key").orderBy(F.desc("_cs"), "cluster")
+    before = F.sum("n_items").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    probed = (
+        cscore.withColumn("_pos", F.row_number().over(order))
+        .withColumn("_before", F.coalesce(before, F.lit(0)))
+        .where((F.col("_pos") <= probes) | (F.col("_before") < F.col("_kk")))
+        .select("_key", "_vec", "_kk", "cluster")
+    )
+
+    # block queries within each probed cluster and pair with that cluster's items
+    n_sub = max(1, math.ceil(queries.count() * probes / n_clusters / QUERY_BLOCK))
+    qblocks = (
+        probed.withColumn("_sub", F.pmod(F.xxhash64("_key"), F.lit(n_sub)).cast("int"))
+        .groupBy("cluster", "_sub")
+        .agg(
+            F.collect_list(F.col("_key").cast("long")).alias("_qkeys"),
+            F.collect_list(F.col("_vec").cast("array<double>")).alias("_qvecs"),
+            F.collect_list(F.col("_kk").cast("int")).alias("_qks"),
+            F.collect_list(F.lit(k).cast("int")).alias("_qwants"),
+        )
+    )
+    iblocks = assigned.groupBy("cluster").agg(
+        F.collect_list(F.col("item_id").cast("int")).alias("_iids"),
+        F.collect_list(F.col("features").cast("array<double>")).alias("_ivecs"),
+    )
+    pairs = qblocks.join(iblocks, "cluster")
+    best = pairs.mapInArrow(lambda it: _best_of_block(it, RANK, keep_all=False), _PAIR_SCHEMA)
+    best = best.select(F.col("_key").cast(queries.schema[key].dataType).alias(key), "item_id", "score")
+    if exclude is not None:
+        best = best.join(exclude.select(key, "item_id"), [key, "item_id"], "left_anti")
+    ranked = best.withColumn(
+        rank_col, F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "item_id"))
+    )
+    return ranked.where(F.col(rank_col) <= k).select(key, F.col(rank_col).cast("int"), "item_id", "score")
+

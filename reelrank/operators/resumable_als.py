@@ -1,0 +1,106 @@
+"""Alternating least squares that stores every iteration and can resume.
+
+MLlib's ALS keeps its factors in memory until the fit ends, so a stopped
+job starts over.  This fit solves the same objective (explicit feedback,
+non-negative factors, regularization ``reg * n`` per user or item) with the
+normal-equation method, one half-step at a time, and writes the factors of
+each finished iteration below a folder.  Starting again with the same folder
+continues after the last finished iteration.
+
+Each half-step is Spark work: ratings are joined to the fixed side's
+factors and the normal equations ``A = sum y y^T``, ``b = sum r y`` are
+summed per key as partial aggregates (so a very popular item is combined
+map-side), then ``mapInPandas`` solves the small non-negative systems.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelrank.sources.snapshots import SnapshotTable
+
+_SWEEPS = 300
+
+
+def nnls_batch(a: np.ndarray, b: np.ndarray, sweeps: int = _SWEEPS) -> np.ndarray:
+    """Solve ``min_x x^T A x / 2 - b^T x`` subject to ``x >= 0`` for a batch
+    of positive-definite systems ``a`` (n, r, r), ``b`` (n, r) by projected
+    coordinate descent, vectorized over the batch."""
+    n, r = b.shape
+    x = np.zeros((n, r))
+    diag = np.einsum("nii->ni", a)
+    for _ in range(sweeps):
+        for j in range(r):
+            grad = np.einsum("nk,nk->n", a[:, j, :], x) - b[:, j]
+            x[:, j] = np.maximum(0.0, x[:, j] - grad / diag[:, j])
+    return x
+
+
+def _solve(batches: Iterator[pd.DataFrame], rank: int, reg: float) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        a = np.stack(pdf["a"].to_numpy()).reshape(-1, rank, rank)
+        b = np.stack(pdf["b"].to_numpy())
+        n = pdf["n"].to_numpy().astype(float)
+        a = a + (reg * n)[:, None, None] * np.eye(rank)[None, :, :]
+        x = nnls_batch(a, b)
+        yield pd.DataFrame({"id": pdf["id"].to_numpy(), "features": list(x.astype(np.float32))})
+
+
+def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int,
+               reg: float) -> DataFrame:
+    """New factors for every ``key`` given the ``other`` side's factors
+    (``id, features``).  Returns ``id, features``."""
+    y = fixed.select(F.col("id").alias(other), F.col("features").alias("_y"))
+    joined = ratings.select(key, other, "rating").join(y, other)
+    outer = [(F.col("_y")[i] * F.col("_y")[j]).cast("double") for i in range(rank) for j in range(rank)]
+    sums = joined.groupBy(key).agg(
+        *[F.sum(e).alias(f"_a{k}") for k, e in enumerate(outer)],
+        *[F.sum(F.col("rating") * F.col("_y")[i]).alias(f"_b{i}") for i in range(rank)],
+        F.count(F.lit(1)).alias("n"),
+    )
+    packed = sums.select(
+        F.col(key).alias("id"),
+        F.array(*[F.col(f"_a{k}") for k in range(rank * rank)]).alias("a"),
+        F.array(*[F.col(f"_b{i}") for i in range(rank)]).alias("b"),
+        "n",
+    )
+    return packed.mapInPandas(lambda it: _solve(it, rank, reg), "id int, features array<float>")
+
+
+def initial_factors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
+    """Deterministic non-negative starting vectors from a hash of (id, seed)."""
+    vals = [
+        (F.abs(F.xxhash64(F.col("id"), F.lit(d), F.lit(seed))) % 1_000_000 / 1_000_000.0 / rank).cast("float")
+        for d in range(rank)
+    ]
+    return ids.select("id", F.array(*vals).alias("features"))
+
+
+def fit_resumable(spark: SparkSession, ratings: DataFrame, folder: str, rank: int = 10,
+                  reg: float = 0.1, iterations: int = 10, seed: int = 42) -> tuple[DataFrame, DataFrame, int]:
+    """Fit, or continue fitting, up to ``iterations``; returns
+    ``(user_factors, item_factors, iterations_done)``.  Factors of
+    iteration ``k`` are stored in ``folder/users/v<k>`` and
+    ``folder/items/v<k>``; iteration 0 is the starting point."""
+    users_t = SnapshotTable(spark, os.path.join(folder, "users"))
+    items_t = SnapshotTable(spark, os.path.join(folder, "items"))
+    r = ratings.select("user_id", "item_id", "rating")
+    done = min(users_t.latest() if users_t.latest() is not None else -1,
+               items_t.latest() if items_t.latest() is not None else -1)
+    if done < 0:
+        items_t.write(initial_factors(r.select(F.col("item_id").alias("id")).distinct(), rank, seed), 0)
+        users_t.write(solve_side(r, items_t.read(0), "user_id", "item_id", rank, reg), 0)
+        done = 0
+    for k in range(done + 1, iterations + 1):
+        items_t.write(solve_side(r, users_t.read(k - 1), "item_id", "user_id", rank, reg), k)
+        users_t.write(solve_side(r, items_t.read(k), "user_id", "item_id", rank, reg), k)
+    last = max(done, iterations)
+    return users_t.read(last), items_t.read(last), last

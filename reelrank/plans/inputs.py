@@ -74,3 +74,10 @@ def queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendation-request log."""
     return read_table(spark, data_dir, REQUESTS)
+
+
+def training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings the factor model can learn from: infinite ratings make
+    the squared-error objective undefined (MLlib rejects them), so they are
+    left out of training and evaluation."""
+    return rat.finite(clean_ratings(spark, data_dir))

@@ -7,11 +7,12 @@ rebuilt from the catalog and vectors, so every job reads the full inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators import favorites as fav
 from reelrank.operators import items as itm
+from reelrank.operators.ivf import approx_top_k_by_dot
 from reelrank.operators.recommend import label, pack_lists, recommend
 from reelrank.operators.scoring import profiles, score_all, top_k_by_dot
 from reelrank.plans import inputs
@@ -111,8 +112,6 @@ def favorite_list_display(spark: SparkSession, data_dir: str) -> DataFrame:
     ``position`` comes from a window per user over that user's current
     favorites; the list is what one user sees on a page.
     """
-    from pyspark.sql import Window
-
     favorites = inputs.current_favorites(spark, data_dir)
     titled = itm.display_titles(inputs.item_table(spark, data_dir), favorites.select("item_id").distinct())
     pos = F.row_number().over(Window.partitionBy("user_id").orderBy("added_seq", "item_id"))
@@ -136,3 +135,31 @@ def favorites_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def favorites_as_of(spark: SparkSession, data_dir: str, as_of: str = "2024-07-01T00:00:00Z") -> DataFrame:
     """Favorites as they stood at ``as_of``, an ISO instant with its zone."""
     return fav.favorites_as_of(inputs.edits(spark, data_dir), F.lit(as_of).cast("timestamp"))
+
+
+def approx_recommend_from_favorites(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """Recommendations from favorites by an inverted-file search that scores
+    only the item clusters nearest each profile; scores are exact, a few
+    true best items may be missed.  ``user_id, rec_rank, item_id, score``."""
+    items = inputs.item_table(spark, data_dir)
+    favorites = inputs.current_favorites(spark, data_dir)
+    prof = profiles(favorites, items)
+    return approx_top_k_by_dot(
+        prof, items.select("item_id", "features"), top_n, key="user_id", vec="profile",
+        exclude=favorites.select("user_id", "item_id"),
+    )
+
+
+def approx_items_like_each_item(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """For every item, its ``top_n`` highest-scoring other items found by the
+    inverted-file search: ``item_id, sim_rank, other_item_id, score``."""
+    items = inputs.item_table(spark, data_dir).select("item_id", "features")
+    queries = items.select(F.col("item_id").alias("query_item"), F.col("features").alias("vec"))
+    self_pairs = items.select(F.col("item_id").alias("query_item"), "item_id")
+    best = approx_top_k_by_dot(
+        queries, items, top_n, key="query_item", vec="vec", exclude=self_pairs, rank_col="sim_rank"
+    )
+    return best.select(
+        F.col("query_item").alias("item_id"), "sim_rank",
+        F.col("item_id").alias("other_item_id"), "score",
+    )

@@ -27,7 +27,7 @@ def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
 
 
 def _fit_clean(spark: SparkSession, data_dir: str, **fit_args) -> tuple[DataFrame, ALSModel]:
-    clean = inputs.clean_ratings(spark, data_dir)
+    clean = inputs.training_ratings(spark, data_dir)
     return clean, mdl.fit(clean, **fit_args)
 
 
@@ -106,7 +106,7 @@ def save_and_reload_model(spark: SparkSession, data_dir: str, out_dir: str | Non
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on ratings before the split instant and score every later clean
     rating whose user and item the model has seen (repeats kept)."""
-    clean = inputs.clean_ratings(spark, data_dir)
+    clean = inputs.training_ratings(spark, data_dir)
     train = clean.where(F.col("ts").isNotNull() & (F.col("ts") < mdl.SPLIT_SECONDS))
     later = clean.where(F.col("ts") >= mdl.SPLIT_SECONDS)
     model = mdl.fit(train)
@@ -125,7 +125,7 @@ def recommend_for_rated_users(spark: SparkSession, data_dir: str, top_n: int = 1
 
 def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction error on later ratings of a model trained on earlier ones."""
-    train, test = mdl.time_split(inputs.clean_ratings(spark, data_dir))
+    train, test = mdl.time_split(inputs.training_ratings(spark, data_dir))
     return mdl.holdout_report(train, test, mdl.fit(train))
 
 
@@ -133,7 +133,7 @@ def tune_rank_and_reg(spark: SparkSession, data_dir: str, ranks: tuple[int, ...]
                       regs: tuple[float, ...] = (0.01, 0.1, 1.0)) -> DataFrame:
     """Holdout rmse for each (rank, reg) of a small grid; ``best`` marks the
     smallest error.  The split is checkpointed once and reused by every fit."""
-    train, test = mdl.time_split(inputs.clean_ratings(spark, data_dir))
+    train, test = mdl.time_split(inputs.training_ratings(spark, data_dir))
     base = fresh_dir(spark, "tune")
     train.write.parquet(os.path.join(base, "train"))
     test.write.parquet(os.path.join(base, "test"))
@@ -155,7 +155,7 @@ def holdout_hit_rate_at_10(spark: SparkSession, data_dir: str, n: int = 10, like
     """Share of evaluated users whose ``n`` best unrated training items (by
     prediction) include an item they rated at least ``liked`` later, next to
     a most-rated-first baseline."""
-    train, test = mdl.time_split(inputs.clean_ratings(spark, data_dir))
+    train, test = mdl.time_split(inputs.training_ratings(spark, data_dir))
     model = mdl.fit(train)
     train_items = train.select("item_id").distinct()
     train_users = train.select("user_id").distinct()
@@ -205,3 +205,56 @@ def _popular_hits(evaluated: DataFrame, rated: DataFrame, pop_rank: DataFrame,
         "_k", F.row_number().over(Window.partitionBy("user_id").orderBy("_pos"))
     ).where(F.col("_k") <= n)
     return first_n.join(liked_rows, ["user_id", "item_id"], "left_semi").select("user_id").distinct()
+
+
+def resume_training_after_stop(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                               stop_after: int = 4, iterations: int = 10) -> DataFrame:
+    """Fit the factor model in stored iterations, stop after ``stop_after``,
+    then continue from the last stored iteration up to ``iterations``.
+
+    Returns ``side, id, features, iteration`` of the final factors.  Calling
+    it again with the same ``work_dir`` finds every iteration stored and
+    only reads the result.
+    """
+    from reelrank.operators.resumable_als import fit_resumable
+
+    folder = _out(spark, work_dir, "resumable-fit")
+    clean = inputs.training_ratings(spark, data_dir)
+    ratings_path = os.path.join(folder, "ratings")
+    if not art.path_exists(spark, ratings_path):
+        clean.select("user_id", "item_id", "rating").write.parquet(ratings_path)
+    ratings = spark.read.parquet(ratings_path)
+    fit_resumable(spark, ratings, folder, iterations=stop_after)
+    users, items, done = fit_resumable(spark, ratings, folder, iterations=iterations)
+    return users.select(F.lit("user").alias("side"), "id", "features").unionByName(
+        items.select(F.lit("item").alias("side"), "id", "features")
+    ).withColumn("iteration", F.lit(done))
+
+
+def retrain_on_new_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export artifacts from the ratings before the split instant, then
+    retrain on all ratings once the newer batch arrives and export a fresh,
+    consistent set (item vectors and index map agree on every id and index).
+
+    Returns the refreshed item table ``item_id, item_index, title, features``.
+    """
+    base = _out(spark, out_dir, "retrain")
+    clean = inputs.training_ratings(spark, data_dir)
+    titles = inputs.titles(spark, data_dir)
+
+    def export(ratings: DataFrame, folder: str) -> DataFrame:
+        model = mdl.fit(ratings)
+        art.save_model(model, os.path.join(folder, "model"))
+        items = itm.dense_index(mdl.item_factors(model).join(titles, "item_id", "left"))
+        art.write_item_vectors(items, os.path.join(folder, "item_vectors"))
+        art.write_index_map(items, os.path.join(folder, "index_map"))
+        check = art.artifact_check(
+            art.read_index_map(spark, os.path.join(folder, "index_map")),
+            art.read_item_vectors(spark, os.path.join(folder, "item_vectors")),
+        )
+        art.require_ok(check)
+        return art.read_item_vectors(spark, os.path.join(folder, "item_vectors"))
+
+    export(clean.where(F.col("ts") < mdl.SPLIT_SECONDS), os.path.join(base, "v1"))
+    refreshed = export(clean, os.path.join(base, "v2"))
+    return refreshed.join(titles, "item_id", "left").select("item_id", "item_index", "title", "features")
