@@ -117,6 +117,17 @@ def _matrix(list_of_lists: pa.ListArray, rank: int) -> np.ndarray:
     return flat.reshape(len(list_of_lists), rank) if len(list_of_lists) else flat.reshape(0, rank)
 
 
+def _dot_all(q: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """All dot products of rows of ``q`` with rows of ``m``, summed dimension
+    by dimension from the first.  Every score is then bit-identical however
+    queries and items are blocked (a BLAS product may sum in another order
+    for another shape), so exact ties stay ties and break by item id."""
+    scores = np.zeros((q.shape[0], m.shape[0]))
+    for d in range(q.shape[1]):
+        scores += np.multiply.outer(q[:, d], m[:, d])
+    return scores
+
+
 def _best_of_block(batches: Iterator[pa.RecordBatch], rank: int, keep_all: bool) -> Iterator[pa.RecordBatch]:
     """For each (query block, item block) row: scores = Q @ I.T, then the
     best ``k`` items per query by (score desc, item_id asc), or all scores."""
@@ -132,7 +143,7 @@ def _best_of_block(batches: Iterator[pa.RecordBatch], rank: int, keep_all: bool)
             m = _matrix(cols["_ivecs"][r].values, rank)
             if len(qkeys) == 0 or len(iids) == 0:
                 continue
-            scores = q @ m.T
+            scores = _dot_all(q, m)
             if keep_all:
                 out_keys.append(np.repeat(qkeys, len(iids)))
                 out_items.append(np.tile(iids, len(qkeys)))
