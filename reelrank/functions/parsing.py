@@ -37,19 +37,39 @@ def parse_int_id(c: str | Column) -> Column:
     ``' 20 '``, ``'20'`` and ``'20.0'`` all give 20; ``'2.9'`` gives 2;
     ``'abc'``, ``'tt0012'``, ``'1e3'`` and ``'3000000000'`` give null.
     """
-    return F.regexp_extract(_col(c), _INT_TEXT, 1).try_cast("int")
+    return _integral(_col(c), "int")
 
 
 def parse_long(c: str | Column) -> Column:
     """Text integer (same grammar as ids) to a 64-bit long; null otherwise."""
-    return F.regexp_extract(_col(c), _INT_TEXT, 1).try_cast("long")
+    return _integral(_col(c), "long")
+
+
+def _canonical(text: Column, value: Column) -> Column:
+    """True when ``text`` is exactly how Spark prints ``value``.
+
+    Such text always satisfies the grammar of the regular-expression parse
+    and gives the same value, so the regular expression is only run on the
+    rare non-canonical rows (padding, leading zeros, ``'20.0'``)."""
+    return value.cast("string") == text
+
+
+def _integral(text: Column, type_name: str) -> Column:
+    direct = text.try_cast(type_name)
+    return F.when(_canonical(text, direct), direct).otherwise(
+        F.regexp_extract(text, _INT_TEXT, 1).try_cast(type_name)
+    )
 
 
 def parse_double(c: str | Column) -> Column:
     """Trimmed text to a double, accepting sign, fraction, exponent, Infinity
     and NaN; anything else (``'4,5'``, ``'four'``, ``''``) gives null."""
-    text = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return F.when(text.rlike(_DOUBLE_TEXT), text.try_cast("double"))
+    raw = _col(c)
+    direct = raw.try_cast("double")
+    text = F.regexp_replace(raw, r"^\s+|\s+$", "")
+    return F.when(_canonical(raw, direct), direct).otherwise(
+        F.when(text.rlike(_DOUBLE_TEXT), text.try_cast("double"))
+    )
 
 
 def strip_space(c: str | Column) -> Column:

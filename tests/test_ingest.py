@@ -106,3 +106,33 @@ def test_nan_rating_is_incomplete(spark):
 
     df = spark.createDataFrame([("NaN",), ("nan",)], "s string").select(parse_double("s").alias("v"))
     assert df.where(F.isnan("v")).count() == 2
+
+
+def test_fast_parse_equals_grammar_parse(spark):
+    """The canonical-text shortcut gives exactly what the grammar alone gives."""
+    import random
+
+    from reelrank.functions import parse_double, parse_int_id, parse_long
+    from reelrank.functions.parsing import _DOUBLE_TEXT, _INT_TEXT
+
+    rnd = random.Random(7)
+    texts = ["-0", "007", "+0", "0", "-2147483648", "2147483648", "9223372036854775807", "12.", "1.0E10",
+             "-Infinity", "+Infinity", "NaN", "-NaN", "inf", "0.50", ".5", "5.", "1e-5", "1.0E-5", " 3", "3 ",
+             "\u00034", "4\u0000", "1_000", "0x10", "٣", "4.5f", "4.5D", "  -1.5e+3  "]
+    texts += [str(rnd.randint(-10**12, 10**12)) for _ in range(300)]
+    texts += [repr(rnd.uniform(-1e6, 1e6)) for _ in range(300)]
+    texts += [f"{rnd.randint(0, 10)}.{rnd.randint(0, 99)}" for _ in range(100)]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    trimmed = F.regexp_replace("s", r"^\s+|\s+$", "")
+    got = df.select(
+        "s",
+        parse_int_id("s").alias("i"),
+        F.regexp_extract("s", _INT_TEXT, 1).try_cast("int").alias("i_ref"),
+        parse_long("s").alias("l"),
+        F.regexp_extract("s", _INT_TEXT, 1).try_cast("long").alias("l_ref"),
+        parse_double("s").alias("d"),
+        F.when(trimmed.rlike(_DOUBLE_TEXT), trimmed.try_cast("double")).alias("d_ref"),
+    ).collect()
+    for r in got:
+        assert r.i == r.i_ref and r.l == r.l_ref, r.s
+        assert (r.d == r.d_ref) or (r.d != r.d and r.d_ref != r.d_ref) or (r.d is None and r.d_ref is None), r.s
