@@ -120,14 +120,41 @@ def favorite_episodes(edits: DataFrame) -> DataFrame:
     )
 
 
-def favorites_at(episodes: DataFrame, moments: DataFrame, key: str, time_col: str) -> DataFrame:
+# Width of the time buckets of the band join in favorites_at: one week.
+BAND_BUCKET_SECONDS = 7 * 24 * 3600
+
+
+def _time_bucket(ts: Column, width_us: int) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(width_us)).cast("long")
+
+
+def favorites_at(episodes: DataFrame, moments: DataFrame, key: str, time_col: str,
+                 bucket_seconds: int = BAND_BUCKET_SECONDS) -> DataFrame:
     """Favorites of each moment's user at that moment.
 
     ``moments`` has ``key, user_id, time_col``; returns ``key, user_id,
     item_id, added_seq`` for every episode open at the moment.
+
+    Joining on the user alone would pair every moment of a user with every
+    episode of that user, quadratic for a heavy user.  This is a band join on
+    time buckets instead: each episode is repeated for every bucket it
+    overlaps (an open episode up to its user's last moment), each moment falls
+    in one bucket, and the equi-join on (user, bucket) is followed by the
+    exact interval test.  The candidates are then the result plus the
+    episodes that start or end inside a moment's bucket, and a heavy user's
+    rows spread over its buckets instead of one task.
     """
-    m = moments.select(key, "user_id", F.col(time_col).alias("_t"))
-    return m.join(episodes, "user_id").where(
+    width = bucket_seconds * 1_000_000
+    m = moments.select(key, "user_id", F.col(time_col).alias("_t")).withColumn(
+        "_b", _time_bucket(F.col("_t"), width)
+    )
+    last = m.groupBy("user_id").agg(F.max("_b").alias("_last"))
+    first = _time_bucket(F.col("valid_from"), width)
+    stop = F.least(F.coalesce(_time_bucket(F.col("valid_to"), width), F.col("_last")), F.col("_last"))
+    spans = episodes.join(last, "user_id").withColumn(
+        "_b", F.explode(F.sequence(first, F.greatest(first, stop)))
+    )
+    return m.join(spans, ["user_id", "_b"]).where(
         (F.col("valid_from") <= F.col("_t"))
         & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_t")))
     ).select(key, "user_id", "item_id", "added_seq")

@@ -51,6 +51,39 @@ def test_episodes_match_replay_at_every_moment(spark, edits):
         assert {h for h in held if h[0] == mid} == expect
 
 
+@pytest.mark.parametrize("bucket_seconds", [3600, 86400, 7 * 86400, 10**9])
+def test_favorites_at_equals_interval_test(spark, bucket_seconds):
+    """The bucketed band join returns exactly the episodes a plain interval
+    test finds, whatever the bucket width, including moments on episode and
+    bucket edges, open and reversed episodes and null times."""
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    hours = [base + dt.timedelta(hours=h) for h in range(0, 24 * 60, 7)]
+    episodes = []
+    for n in range(300):
+        user = rnd.randint(1, 6)
+        start = rnd.choice(hours + [None])
+        end = rnd.choice(hours + [None, None])
+        episodes.append((user, n, n, start, end))
+    moments = [(i, rnd.randint(1, 7), rnd.choice(hours + [None])) for i in range(400)]
+    moments += [(1000 + i, e[0], e[3]) for i, e in enumerate(episodes[:40]) if e[3] is not None]
+    moments += [(2000 + i, e[0], e[4]) for i, e in enumerate(episodes[:40]) if e[4] is not None]
+    ep = spark.createDataFrame(
+        episodes, "user_id int, item_id int, added_seq long, valid_from timestamp, valid_to timestamp"
+    )
+    m = spark.createDataFrame(moments, "mid long, user_id int, at timestamp")
+    got = sorted(
+        (r.mid, r.item_id) for r in fav.favorites_at(ep, m, "mid", "at", bucket_seconds=bucket_seconds).collect()
+    )
+    expect = sorted(
+        (mid, item)
+        for mid, user, at in moments
+        for u, item, _, start, end in episodes
+        if u == user and at is not None and start is not None and start <= at and (end is None or end > at)
+    )
+    assert got == expect
+
+
 def test_merge_any_order_twice(spark, edits, scratch_dir):
     rows = _rows(EDITS)
     batches = [rows[i:i + 3] for i in range(0, len(rows), 3)]
