@@ -6,11 +6,12 @@ with equal ``seq`` are repeated deliveries of one event.  A pair's
 ``added_seq`` is the smallest seq among its adds that still count, which
 orders the list.
 
-Nothing here uses a window partitioned by user: one user may own a large
+No window here spans a whole user's history: one user may own a large
 share of all edits.  The replay is a pair of aggregates (last remove per
 user and item, last clear per user) joined back to the adds, so every step
 is either a partial aggregate or an equi-join that adaptive execution can
-split when a key is hot.
+split when a key is hot.  Episodes, which need the kills around every add,
+cut each history into seq chunks (see :func:`_kills_around`).
 """
 
 from __future__ import annotations
@@ -60,6 +61,43 @@ def favorites_as_of(edits: DataFrame, as_of: Column) -> DataFrame:
     return current_favorites(edits.where(F.col("event_time") <= as_of))
 
 
+# Width, in seq numbers, of the chunks a history is cut into when locating
+# the kills around each event; a chunk holds at most this many events.
+SEQ_CHUNK = 1 << 16
+
+
+def _kills_around(rows: DataFrame, parts: list[str], is_kill: Column, prefix: str) -> DataFrame:
+    """Add ``{prefix}_prev`` and ``{prefix}_next``: the nearest kill (struct of
+    ``k_seq, k_time``) before and after each row within its group ``parts``,
+    by seq.
+
+    A window over a whole group would put a heavy user's history in one
+    task.  The history is cut into seq chunks instead: kills of earlier and
+    later chunks come from a window over one summary row per chunk, kills
+    inside a row's own chunk from a window over that chunk, and the nearer
+    of the two wins.  Following kills use a descending running frame, since
+    Spark re-evaluates unbounded-following frames row by row.
+    """
+    kill = F.when(is_kill, F.struct(F.col("seq").alias("k_seq"), F.col("event_time").alias("k_time")))
+    r = rows.withColumn("_chunk", F.floor(F.col("seq") / F.lit(SEQ_CHUNK))).withColumn("_kill", kill)
+    inner = [*parts, "_chunk"]
+    earlier = Window.partitionBy(*parts).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*parts).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (
+        r.groupBy(*inner)
+        .agg(F.max("_kill").alias("_cmax"), F.min("_kill").alias("_cmin"))
+        .select(*inner, F.max("_cmax").over(earlier).alias("_pc"), F.min("_cmin").over(later).alias("_nc"))
+    )
+    before = Window.partitionBy(*inner).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*inner).orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    r = r.withColumn("_pi", F.max("_kill").over(before)).withColumn("_ni", F.min("_kill").over(after))
+    return r.join(chunks, inner).select(
+        *rows.columns,
+        F.greatest("_pi", "_pc").alias(f"{prefix}_prev"),
+        F.least("_ni", "_nc").alias(f"{prefix}_next"),
+    )
+
+
 def favorite_episodes(edits: DataFrame) -> DataFrame:
     """Spans of time during which a pair is in a user's list.
 
@@ -70,34 +108,23 @@ def favorite_episodes(edits: DataFrame) -> DataFrame:
     clear of the list) and ends at the next kill.  Relies on seq and
     event_time rising together for each user.
 
-    The previous and next kill of every add come from running-frame windows
-    (one over the user's adds and clears, one over the pair's adds and
-    removes), each a single streaming pass over sorted rows.  Following
-    kills use a descending running frame, since Spark re-evaluates
-    unbounded-following frames row by row.
+    The previous and next kill of every add are found twice: among the
+    user's adds and clears, then among the pair's adds and removes, each
+    with :func:`_kills_around`.
     """
     e = dedup_edits(edits)
     item_ops = e.where(F.col("op").isin("add", "remove") & F.col("item_id").isNotNull())
     clears = e.where(F.col("op") == "clear")
-    kill = F.struct(F.col("seq").alias("k_seq"), F.col("event_time").alias("k_time"))
-
-    def around(rows: DataFrame, parts: list[str], is_kill: Column, prefix: str) -> DataFrame:
-        before = Window.partitionBy(*parts).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-        after = Window.partitionBy(*parts).orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
-        k = F.when(is_kill, kill)
-        return rows.withColumn(f"{prefix}_prev", F.max(k).over(before)).withColumn(
-            f"{prefix}_next", F.min(k).over(after)
-        )
 
-    # clears seen by each add (window per user over adds and clears only)
+    # clears seen by each add (found among the user's adds and clears only)
     user_rows = item_ops.where(F.col("op") == "add").unionByName(clears)
-    with_clears = around(user_rows, ["user_id"], F.col("op") == "clear", "_c").where(F.col("op") == "add")
+    with_clears = _kills_around(user_rows, ["user_id"], F.col("op") == "clear", "_c").where(F.col("op") == "add")
     pair_rows = with_clears.unionByName(
         item_ops.where(F.col("op") == "remove")
         .withColumn("_c_prev", F.lit(None).cast(with_clears.schema["_c_prev"].dataType))
         .withColumn("_c_next", F.lit(None).cast(with_clears.schema["_c_next"].dataType))
     )
-    with_all = around(pair_rows, ["user_id", "item_id"], F.col("op") == "remove", "_r").where(
+    with_all = _kills_around(pair_rows, ["user_id", "item_id"], F.col("op") == "remove", "_r").where(
         F.col("op") == "add"
     )
     prev_kill = F.greatest(F.col("_c_prev.k_seq"), F.col("_r_prev.k_seq"))

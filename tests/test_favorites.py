@@ -51,6 +51,28 @@ def test_episodes_match_replay_at_every_moment(spark, edits):
         assert {h for h in held if h[0] == mid} == expect
 
 
+@pytest.mark.parametrize("chunk", [1, 2, 3, 7])
+def test_episodes_do_not_depend_on_chunk_width(spark, monkeypatch, chunk):
+    """Kills found across seq chunks equal kills found in one chunk."""
+    rnd = random.Random(chunk)
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows, seq = [], 0
+    for _ in range(400):
+        seq += rnd.randint(1, 3)
+        user = rnd.choice([1, 1, 1, 2, 3])  # user 1 owns most edits
+        op = rnd.choice(["add", "add", "add", "remove", "clear"])
+        item = None if op == "clear" else rnd.choice([10, 20, 30, None])
+        rows.append((seq, user, op, item, base + dt.timedelta(minutes=seq)))
+    df = spark.createDataFrame(rows + rows[::5], SCHEMA)
+
+    def episodes():
+        return sorted(tuple(r) for r in fav.favorite_episodes(df).collect())
+
+    whole = episodes()
+    monkeypatch.setattr(fav, "SEQ_CHUNK", chunk)
+    assert episodes() == whole
+
+
 @pytest.mark.parametrize("bucket_seconds", [3600, 86400, 7 * 86400, 10**9])
 def test_favorites_at_equals_interval_test(spark, bucket_seconds):
     """The bucketed band join returns exactly the episodes a plain interval
