@@ -53,7 +53,7 @@ def test_episodes_match_replay_at_every_moment(spark, edits):
 
 @pytest.mark.parametrize("chunk", [1, 2, 3, 7])
 def test_episodes_do_not_depend_on_chunk_width(spark, monkeypatch, chunk):
-    """Kills found across seq chunks equal kills found in one chunk."""
+    """Kills found across seq chunks equal kills found with one window per group."""
     rnd = random.Random(chunk)
     base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     rows, seq = [], 0
@@ -68,7 +68,8 @@ def test_episodes_do_not_depend_on_chunk_width(spark, monkeypatch, chunk):
     def episodes():
         return sorted(tuple(r) for r in fav.favorite_episodes(df).collect())
 
-    whole = episodes()
+    whole = episodes()  # small groups: one window per group
+    monkeypatch.setattr(fav, "MAX_WINDOW_GROUP", 0)
     monkeypatch.setattr(fav, "SEQ_CHUNK", chunk)
     assert episodes() == whole
 
