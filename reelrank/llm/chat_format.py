@@ -113,17 +113,19 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
 
 
 def read_conversations(formatted: DataFrame) -> DataFrame:
-    """``conv_id, turns, learned``: the turns (``role, text``) read back from
-    ``formatted`` strings, and the texts under the loss mask."""
+    """``conv_id, turns, learned, formatted_chars``: the turns (``role, text``)
+    read back from ``formatted`` strings, the texts under the loss mask, and
+    the length of the string."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            turns, learned = [], []
+            turns, learned, lengths = [], [], []
             for text, starts, ends in zip(*(batch.column(c).to_pylist() for c in ("formatted", "loss_starts", "loss_ends"))):
                 turns.append([{"role": unescape_role(r), "text": unescape(t)} for r, t in ONE_TURN.findall(text)])
+                lengths.append(len(text))
                 data = text.encode()
                 learned.append([unescape(data[a:b].decode()) for a, b in zip(starts, ends)])
             kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
-            yield pa.RecordBatch.from_arrays([batch.column("conv_id"), pa.array(turns, kind), pa.array(learned, pa.list_(pa.string()))], ["conv_id", "turns", "learned"])
+            yield pa.RecordBatch.from_arrays([batch.column("conv_id"), pa.array(turns, kind), pa.array(learned, pa.list_(pa.string())), pa.array(lengths, pa.int64())], ["conv_id", "turns", "learned", "formatted_chars"])
 
-    return formatted.select("conv_id", "formatted", "loss_starts", "loss_ends").mapInArrow(run, "conv_id bigint, turns array<struct<role:string,text:string>>, learned array<string>")
+    return formatted.select("conv_id", "formatted", "loss_starts", "loss_ends").mapInArrow(run, "conv_id bigint, turns array<struct<role:string,text:string>>, learned array<string>, formatted_chars bigint")

@@ -16,10 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.word_hashes import WordHasher, grams, text_slices
+from reelrank.llm.word_hashes import PUNCTUATION, WordHasher, grams, text_slices
 
-#: Everything in ASCII but letters and digits; other characters belong to words.
-SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 #: Phrases that name a license: they count wherever their words stand in a row.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 #: Opening notices of common licenses: they count when most of the words are there.
@@ -35,7 +33,7 @@ LEAST_VOTES, NEAR, LEAST_COVERAGE = 3, 3, 0.8
 
 def templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     """``gram, template, label, exact, template_grams, template_place``."""
-    hasher, rows = WordHasher(SEPARATORS), []
+    hasher, rows = WordHasher(PUNCTUATION), []
     for number, (text, label, exact) in enumerate([*((t, x, True) for t, x in phrases.items()), *((t, x, False) for x, t in notices.items())]):
         words, _ = hasher.by_text([text.encode()])
         own = grams(words, WORDS_IN_GRAM)[: 1 - WORDS_IN_GRAM].view(np.int64)
@@ -48,7 +46,7 @@ def word_grams(docs: DataFrame) -> DataFrame:
     text with fewer than two words has one row without a gram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(SEPARATORS)
+        hasher = WordHasher(PUNCTUATION)
         for part, texts in text_slices(batches, "text", 2 << 20):
             words, bounds = hasher.by_text(texts)
             lengths = np.diff(bounds)

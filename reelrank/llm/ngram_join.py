@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components, smallest_reachable, stored
-from reelrank.llm.word_hashes import WordHasher, mixed, shingle_sets, text_slices
+from reelrank.llm.word_hashes import HashTable, WordHasher, mixed, shingle_sets, text_slices
 
 FREQUENT_SHARE = 1 / 4000
 UNIT_TOKENS = 1 << 22
@@ -132,16 +132,11 @@ def _survey(k: int):
 
 def _signatures(k: int, percent: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, known = WordHasher(), frequent.value
-        maybe = np.zeros(1 << 20, bool)
-        maybe[(known & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
+        hasher, known = WordHasher(), HashTable(frequent.value)
         for part, texts in text_slices(batches, "text"):
             ids = part.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
             flat, begin = shingle_sets(hasher, texts, k)
-            often = maybe[(flat & np.uint64((1 << 20) - 1)).astype(np.int64)]
-            at = np.flatnonzero(often)
-            place = np.minimum(np.searchsorted(known, flat[at]), max(len(known) - 1, 0))
-            often[at] = known[place] == flat[at] if len(known) else False
+            often = known.places(flat) >= 0
             marks, seen = sketches(flat, begin), {}
             for i in np.argsort(ids, kind="stable"):  # of equal sets the smallest id speaks for all
                 if begin[i + 1] > begin[i]:

@@ -17,6 +17,8 @@ CHUNK = 1 << 20
 SLICE_BYTES = 8 << 20
 BASE = 0x9E3779B97F4A7C13  # 3 modulo 8, so its powers repeat as late as possible
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
+#: Everything in ASCII but letters and digits; other characters belong to words.
+PUNCTUATION = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -93,6 +95,31 @@ class WordHasher:
         return hashes, np.searchsorted(starts, offsets)
 
 
+class HashTable:
+    """Finds hashes in a fixed sorted list; most strangers are turned away by
+    one look at a table of flags."""
+
+    BITS = 20
+
+    def __init__(self, known: np.ndarray):
+        self.known = known
+        self.flags = np.zeros(1 << self.BITS, bool)
+        self.flags[self._slot(known)] = True
+
+    def _slot(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes & np.uint64((1 << self.BITS) - 1)).astype(np.int64)
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Each hash's place in the list, or -1."""
+        out = np.full(len(hashes), -1, np.int32)
+        at = np.flatnonzero(self.flags[self._slot(hashes)])
+        if len(at):
+            place = np.minimum(np.searchsorted(self.known, hashes[at]), len(self.known) - 1)
+            same = self.known[place] == hashes[at]
+            out[at[same]] = place[same]
+        return out
+
+
 def grams(hashes: np.ndarray, k: int) -> np.ndarray:
     """A hash of the ``k`` words from each place on.  Places with fewer than
     ``k`` words left in their text are for the caller to skip."""
