@@ -31,7 +31,7 @@ PASSAGE, WINDOW, STRIDE = 48, 64, 16  # words; every passage stands whole in som
 LEAST_WORDS = 8  # shorter benchmark texts are everyday phrases
 ANSWER_WORDS = 5
 RANK, SPARE, ROUNDS = 256, 16, 2
-LEAST_COSINE = 0.35
+LEAST_COSINE = 0.5
 COPY, PARAPHRASE = 0.9, 0.6
 BLOCK_BYTES = 1 << 20
 
@@ -160,12 +160,7 @@ class Search:
         latent = np.stack([self.vectors[t].sum(axis=0) for t in terms])
         self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         self.masks = []
-        #: The largest part of a passage's squared length that each term has.
-        self.share = np.zeros(len(weights))
         for t in terms:
-            own, counts = np.unique(t, return_counts=True)
-            squares = (counts * weights[own]) ** 2
-            self.share[own] = np.maximum(self.share[own], squares / squares.sum())
             places: dict[int, int] = {}
             for i, term in enumerate(t.tolist()):
                 places[term] = places.get(term, 0) | 1 << i
@@ -173,18 +168,27 @@ class Search:
 
     def candidates(self, place: np.ndarray, first: np.ndarray, last: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """``window, passage, cosine`` of the windows near a passage.  Windows
-        whose terms make up too little of any passage are passed over."""
-        energy = np.concatenate([[0.0], np.cumsum(np.where(place >= 0, self.share[place], 0.0))])
-        windows = np.flatnonzero(energy[last] - energy[first] >= LEAST_COSINE**2)
+        follow each other in steps, and each step's words are summed up once."""
         known = np.flatnonzero(place >= 0)
-        for at in range(0, len(windows), 512):
-            part = windows[at : at + 512]
-            a, b = np.searchsorted(known, first[part]), np.searchsorted(known, last[part])
-            inside = np.repeat(a - np.concatenate([[0], np.cumsum(b - a)[:-1]]), b - a) + np.arange((b - a).sum())
-            latent = np.add.reduceat(self.vectors[place[known[inside]]], np.cumsum(b - a) - (b - a))
+        steps = WINDOW // STRIDE
+        edges = np.minimum(first[:, None] + STRIDE * np.arange(steps + 1), last[:, None])
+        for at in range(0, len(first), 4096):
+            # a window's last steps are the first steps of those that follow in its text
+            part = edges[at : at + 4096]
+            starts, own = np.unique(part[:, :-1], return_inverse=True)
+            ends = np.zeros(len(starts), np.int64)
+            np.maximum.at(ends, own.ravel(), part[:, 1:].ravel())
+            a, b = np.searchsorted(known, starts), np.searchsorted(known, ends)
+            sums = np.zeros((len(starts) + 1, self.vectors.shape[1]), np.float32)
+            held = np.flatnonzero(b > a)
+            if len(held):
+                inside = known[a[held[0]] : b[held[-1]]]
+                sums[held] = np.add.reduceat(self.vectors[place[inside]], a[held] - a[held[0]])
+            own = np.where(part[:, :-1] < part[:, 1:], own.reshape(-1, steps), len(starts))  # the text ends before this step
+            latent = sums[own].sum(axis=1)
             cosine = latent @ self.latent.T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
             for w, p in zip(*np.nonzero(cosine >= LEAST_COSINE)):
-                yield int(part[w]), int(p), float(cosine[w, p])
+                yield at + int(w), int(p), float(cosine[w, p])
 
     def leaks(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, float, int]]:
         """For each (text, item) found: best coverage, its cosine and first word."""
