@@ -4,8 +4,9 @@
    Their TF-IDF vectors, weighted by the document frequencies of the whole
    corpus, get a randomised singular value decomposition: Spark tasks multiply
    their passages with a random basis, and the sums are made orthogonal again.
-2. **Search.**  Windows of 64 words slide over every text.  Those near a
-   passage by the cosine in the latent space are candidates.
+2. **Search.**  Windows slide over every text in steps of 16 words, each wide
+   enough that a passage stands whole in one of them.  Those near a passage
+   by the cosine in the latent space are candidates.
 3. **Checks.**  The longest common subsequence of the words tells how much of
    the passage stands in the window.  Nearly all of it is a copy; a good part
    of it is a paraphrase, which counts if the answer stands close by.
@@ -27,7 +28,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from reelrank.llm.word_hashes import PUNCTUATION, HashTable, WordHasher, text_slices
 
-PASSAGE, WINDOW, STRIDE = 48, 64, 16  # words; every passage stands whole in some window
+PASSAGE, STRIDE = 48, 16  # words
 LEAST_WORDS = 8  # shorter benchmark texts are everyday phrases
 ANSWER_WORDS = 5
 RANK, SPARE, ROUNDS = 256, 16, 2
@@ -159,6 +160,7 @@ class Search:
         terms = [self.table.places(p) for p in block.passages]
         latent = np.stack([self.vectors[t].sum(axis=0) for t in terms])
         self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        self.steps = np.array([-(-(len(t) + STRIDE - 1) // STRIDE) for t in terms])
         self.masks = []
         for t in terms:
             places: dict[int, int] = {}
@@ -166,14 +168,14 @@ class Search:
                 places[term] = places.get(term, 0) | 1 << i
             self.masks.append(places)
 
-    def candidates(self, place: np.ndarray, first: np.ndarray, last: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """``window, passage, cosine`` of the windows near a passage.  Windows
-        follow each other in steps, and each step's words are summed up once."""
+    def candidates(self, place: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """``window, passage, cosine`` of the windows near a passage.
+
+        ``edges`` says where the steps of each window begin and end.  Each
+        step's words are summed up once, and a passage is compared with
+        windows of just enough steps to hold it."""
         known = np.flatnonzero(place >= 0)
-        steps = WINDOW // STRIDE
-        edges = np.minimum(first[:, None] + STRIDE * np.arange(steps + 1), last[:, None])
-        for at in range(0, len(first), 4096):
-            # a window's last steps are the first steps of those that follow in its text
+        for at in range(0, len(edges), 4096):
             part = edges[at : at + 4096]
             starts, own = np.unique(part[:, :-1], return_inverse=True)
             ends = np.zeros(len(starts), np.int64)
@@ -184,27 +186,28 @@ class Search:
             if len(held):
                 inside = known[a[held[0]] : b[held[-1]]]
                 sums[held] = np.add.reduceat(self.vectors[place[inside]], a[held] - a[held[0]])
-            own = np.where(part[:, :-1] < part[:, 1:], own.reshape(-1, steps), len(starts))  # the text ends before this step
-            latent = sums[own].sum(axis=1)
-            cosine = latent @ self.latent.T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-            for w, p in zip(*np.nonzero(cosine >= LEAST_COSINE)):
-                yield at + int(w), int(p), float(cosine[w, p])
+            own = np.where(part[:, :-1] < part[:, 1:], own.reshape(part[:, 1:].shape), len(starts))  # steps after the text's end are empty
+            for steps in np.unique(self.steps):
+                passages = np.flatnonzero(self.steps == steps)
+                latent = sums[own[:, :steps]].sum(axis=1)
+                cosine = latent @ self.latent[passages].T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+                for w, p in zip(*np.nonzero(cosine >= LEAST_COSINE)):
+                    yield at + int(w), int(passages[p]), float(cosine[w, p])
 
     def leaks(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, float, int]]:
         """For each (text, item) found: best coverage, its cosine and first word."""
-        lengths = np.diff(bounds)
-        counts = 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE))
-        text = np.repeat(np.arange(len(lengths)), counts)
+        counts = -(-np.diff(bounds) // STRIDE)  # a window begins at every step
+        text = np.repeat(np.arange(len(counts)), counts)
         first = bounds[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
-        last = np.minimum(first + WINDOW, bounds[text + 1])
+        edges = np.minimum(first[:, None] + STRIDE * np.arange(self.steps.max() + 1), bounds[text + 1][:, None])
         place, found = self.table.places(words), {}
-        for w, p, cosine in self.candidates(place, first, last):
-            a, b, t, item = int(first[w]), int(last[w]), int(text[w]), self.block.items[p]
+        for w, p, cosine in self.candidates(place, edges):
+            a, b, t, item = int(edges[w, 0]), int(edges[w, self.steps[p]]), int(text[w]), self.block.items[p]
             length = len(self.block.passages[p])
             covered = common_subsequence(self.masks[p], length, place[a:b].tolist()) / length
             if covered < PARAPHRASE or (t, item) in found and found[t, item][0] >= covered:
                 continue
-            near = words[max(int(bounds[t]), a - WINDOW) : min(int(bounds[t + 1]), b + WINDOW)]
+            near = words[max(int(bounds[t]), a - PASSAGE) : min(int(bounds[t + 1]), b + PASSAGE)]
             if covered >= COPY or stands_in(near, self.block.answers[item]):
                 found[t, item] = (covered, cosine, a - int(bounds[t]))
         return found
@@ -248,12 +251,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``item_id`` and ``text`` and, if it has one, the ``answer``; without it
     the last five words of an item are its answer.  ``coverage`` is the part
     of the passage that stands in the text in order, ``first_word`` where the
-    best window begins.  A null or empty text holds nothing, and benchmark
+    best window begins.  Case does not matter.  A null or empty text holds nothing, and benchmark
     texts of fewer than eight words are never found.  Repeated items are each
     found; empty tables give an empty result.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    benchmark = benchmark.select("item_id", "text", *[c for c in benchmark.columns if c == "answer"])
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lower("text").alias("text"))
+    benchmark = benchmark.select("item_id", *(F.lower(c).alias(c) for c in ("text", "answer") if c in benchmark.columns))
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = 1 + size // BLOCK_BYTES
     number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
