@@ -64,40 +64,21 @@ def favorites_as_of(edits: DataFrame, as_of: Column) -> DataFrame:
 # Width, in seq numbers, of the chunks a history is cut into when locating
 # the kills around each event; a chunk holds at most this many events.
 SEQ_CHUNK = 1 << 16
-# Largest number of raw edits of one user for which the kills are found with
-# one window per group; users above it have their histories cut into chunks.
-MAX_WINDOW_GROUP = 1_000_000
 
 
-def _largest_user_history(edits: DataFrame) -> int:
-    """Raw edit count of the most active user, an upper bound on the rows of
-    any user or pair group after deduplication (one partial aggregate)."""
-    counts = edits.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.agg(F.max("_n")).first()[0] or 0
-
-
-def _kills_around(rows: DataFrame, parts: list[str], is_kill: Column, prefix: str,
-                  chunked: bool = True) -> DataFrame:
+def _kills_around(rows: DataFrame, parts: list[str], is_kill: Column, prefix: str) -> DataFrame:
     """Add ``{prefix}_prev`` and ``{prefix}_next``: the nearest kill (struct of
-    ``k_seq, k_time``) before and after each row within its group ``parts``,
+    ``k_seq, k_time, k_op``) before and after each row within its group ``parts``,
     by seq.
 
-    With ``chunked`` false, one running window per group does it; callers
-    choose that only when every group is checked to be small.  Otherwise a
-    window over a whole group would put a heavy user's history in one task,
+    A window over a whole group would put a heavy user's history in one task,
     so the history is cut into seq chunks: kills of earlier and later chunks
     come from a window over one summary row per chunk, kills inside a row's
     own chunk from a window over that chunk, and the nearer of the two wins.
     Following kills use a descending running frame, since Spark re-evaluates
     unbounded-following frames row by row.
     """
-    kill = F.when(is_kill, F.struct(F.col("seq").alias("k_seq"), F.col("event_time").alias("k_time")))
-    if not chunked:
-        before = Window.partitionBy(*parts).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-        after = Window.partitionBy(*parts).orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
-        return rows.withColumn(f"{prefix}_prev", F.max(kill).over(before)).withColumn(
-            f"{prefix}_next", F.min(kill).over(after)
-        )
+    kill = F.when(is_kill, F.struct(F.col("seq").alias("k_seq"), F.col("event_time").alias("k_time"), F.col("op").alias("k_op")))
     r = rows.withColumn("_chunk", F.floor(F.col("seq") / F.lit(SEQ_CHUNK))).withColumn("_kill", kill)
     inner = [*parts, "_chunk"]
     earlier = Window.partitionBy(*parts).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -122,10 +103,21 @@ def favorite_episodes(edits: DataFrame) -> DataFrame:
 
     Returns ``user_id, item_id, added_seq, valid_from, valid_to``: the pair is
     a favorite at instant ``t`` exactly when ``valid_from <= t < valid_to``
-    for one of its episodes (``valid_to`` null means still open).  An
-    episode starts at the first add after a kill (a remove of the pair or a
-    clear of the list) and ends at the next kill.  Relies on seq and
-    event_time rising together for each user.
+    for one of its episodes (``valid_to`` null means still open).  Relies on
+    seq and event_time rising together for each user.
+    """
+    return favorite_periods(edits).select(
+        "user_id", "item_id", "added_seq", F.col("added_at").alias("valid_from"), F.col("ended_at").alias("valid_to")
+    )
+
+
+def favorite_periods(edits: DataFrame) -> DataFrame:
+    """``user_id, item_id, added_seq, added_at, ended_seq, ended_at, ended_by``
+    for each period in which an item was in a user's list.
+
+    A period starts at the first add after a kill (a remove of the pair or a
+    clear of the list) and ends at the next kill, in order of seq; the last
+    three columns are null while the item is in the list.
 
     The previous and next kill of every add are found twice: among the
     user's adds and clears, then among the pair's adds and removes, each
@@ -134,17 +126,16 @@ def favorite_episodes(edits: DataFrame) -> DataFrame:
     e = dedup_edits(edits)
     item_ops = e.where(F.col("op").isin("add", "remove") & F.col("item_id").isNotNull())
     clears = e.where(F.col("op") == "clear")
-    chunked = _largest_user_history(edits) > MAX_WINDOW_GROUP
 
     # clears seen by each add (found among the user's adds and clears only)
     user_rows = item_ops.where(F.col("op") == "add").unionByName(clears)
-    with_clears = _kills_around(user_rows, ["user_id"], F.col("op") == "clear", "_c", chunked).where(F.col("op") == "add")
+    with_clears = _kills_around(user_rows, ["user_id"], F.col("op") == "clear", "_c").where(F.col("op") == "add")
     pair_rows = with_clears.unionByName(
         item_ops.where(F.col("op") == "remove")
         .withColumn("_c_prev", F.lit(None).cast(with_clears.schema["_c_prev"].dataType))
         .withColumn("_c_next", F.lit(None).cast(with_clears.schema["_c_next"].dataType))
     )
-    with_all = _kills_around(pair_rows, ["user_id", "item_id"], F.col("op") == "remove", "_r", chunked).where(
+    with_all = _kills_around(pair_rows, ["user_id", "item_id"], F.col("op") == "remove", "_r").where(
         F.col("op") == "add"
     )
     prev_kill = F.greatest(F.col("_c_prev.k_seq"), F.col("_r_prev.k_seq"))
@@ -162,8 +153,10 @@ def favorite_episodes(edits: DataFrame) -> DataFrame:
         "user_id",
         "item_id",
         F.col("_first.seq").alias("added_seq"),
-        F.col("_first.event_time").alias("valid_from"),
-        F.col("_end.k_time").alias("valid_to"),
+        F.col("_first.event_time").alias("added_at"),
+        F.col("_end.k_seq").alias("ended_seq"),
+        F.col("_end.k_time").alias("ended_at"),
+        F.col("_end.k_op").alias("ended_by"),
     )
 
 

@@ -25,6 +25,14 @@ from reelrank.functions import RANK, dot
 from reelrank.operators.scoring import QUERY_BLOCK, _PAIR_SCHEMA, _best_of_block
 
 
+#: Clusters that each query looks into.  Clusters hold about twice the square
+#: root of the number of items, so the work of a query grows with that root.
+PROBES = 16
+#: A query scores at least so many items, which is cheap and makes the search
+#: of a small catalog exact.
+LEAST_SCORED = 2048
+
+
 def cluster_items(items: DataFrame, n_clusters: int, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Assign items to k-means clusters.  Returns ``item_id, features,
     cluster`` and the centroid table ``cluster, centroid, n_items``."""
@@ -58,7 +66,7 @@ def approx_top_k_by_dot(
     ``k``, scoring only the probed clusters."""
     n_items = items.count()
     n_clusters = n_clusters or max(1, int(round(math.sqrt(n_items) / 2)))
-    probes = probes or max(1, math.ceil(n_clusters / 3))
+    probes = min(probes or PROBES, n_clusters)
     assigned, centroids = cluster_items(items.select("item_id", "features"), n_clusters, seed)
 
     q = queries.select(F.col(key).alias("_key"), F.col(vec).alias("_vec"))
@@ -78,7 +86,7 @@ def approx_top_k_by_dot(
     probed = (
         cscore.withColumn("_pos", F.row_number().over(order))
         .withColumn("_before", F.coalesce(before, F.lit(0)))
-        .where((F.col("_pos") <= probes) | (F.col("_before") < F.col("_kk")))
+        .where((F.col("_pos") <= probes) | (F.col("_before") < F.greatest("_kk", F.lit(LEAST_SCORED))))
         .select("_key", "_vec", "_kk", "cluster")
     )
 

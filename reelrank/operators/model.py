@@ -21,19 +21,21 @@ SPLIT_SECONDS = 1577836800
 
 def fit(ratings: DataFrame, rank: int = 10, reg: float = 0.1, iterations: int = 10,
         seed: int = 42, blocks: int = 10, checkpoint_interval: int = 10,
-        partitions: int | None = None) -> ALSModel:
+        partitions: int | None = None, items_last: bool = False) -> ALSModel:
     """Fit ALS on ``user_id, item_id, rating``.
 
     Every rating is used, repeats included.  ``partitions`` optionally
     round-robin repartitions the ratings first; ALS itself shuffles ratings
-    into ``blocks`` user and item blocks.  Checkpoints (every
+    into ``blocks`` user and item blocks.  ALS solves the users last; with
+    ``items_last`` the two change places, so that the item vectors (then in
+    ``model.userFactors``) are the best ones for the final user vectors.  Checkpoints (every
     ``checkpoint_interval`` iterations) go to the session's checkpoint folder.
     """
     data = ratings.select("user_id", "item_id", "rating")
     if partitions:
         data = data.repartition(partitions)
     als = ALS(
-        userCol="user_id", itemCol="item_id", ratingCol="rating",
+        userCol="item_id" if items_last else "user_id", itemCol="user_id" if items_last else "item_id", ratingCol="rating",
         rank=rank, regParam=reg, maxIter=iterations, nonnegative=True,
         implicitPrefs=False, coldStartStrategy="drop", seed=seed,
         numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=checkpoint_interval,

@@ -33,13 +33,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions import RANK, mean_vector, pack_vector
+from reelrank.sources.snapshots import stored
 
 # Items per block: a 256 x 32768 block of double scores is 64 MiB.
 ITEM_BLOCK = 32768
 # Queries per block.
 QUERY_BLOCK = 256
-# Largest item count whose blocks are broadcast (about 40 bytes per item at
-# rank 10, so 2M items is well under 100 MiB).
+# Largest item count whose blocks are broadcast (about 100 bytes per
+# item at rank 10, so 2M items take about 200 MB).
 MAX_BROADCAST_ITEMS = 2_000_000
 
 
@@ -181,6 +182,7 @@ def _best_of_block(batches: Iterator[pa.RecordBatch], rank: int, keep_all: bool)
 
 def _block_pairs(queries: DataFrame, items: DataFrame, key: str, vec: str, k: str,
                  query_block: int, item_block: int) -> DataFrame:
+    queries, items = stored(queries.select(key, vec, k, "_want"), "profiles"), stored(items.select("item_id", "features"), "items")
     n_items = items.count()
     n_queries = queries.count()
     iblocks, _ = _item_blocks(items, n_items, item_block)

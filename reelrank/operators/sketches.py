@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.sources.snapshots import stored
+
 # HyperLogLog sketch size: 2**12 registers give about 1.6% standard error.
 HLL_LG_K = 12
 # Rank accuracy of the quantile summaries (error about n / 1000).
@@ -74,9 +76,9 @@ def heavy_hitters(ratings: DataFrame, share: float = 0.01, counters: int = 2000)
     whose estimate reaches ``share * N - N / (counters + 1)`` therefore finds
     every item at ``share`` and none below ``share - 2 N / counters``.
     """
-    summaries = ratings.select("item_id").mapInPandas(
+    summaries = stored(ratings.select("item_id").mapInPandas(
         lambda it: _misra_gries(it, counters), "item_id int, est long"
-    )
+    ), "summaries")  # read twice below; the ratings are read once
     totals = summaries.groupBy("item_id").agg(F.sum("est").alias("est"))
     n = totals.where(F.col("item_id").isNull()).select(F.col("est").alias("_n"))
     slack = 1.0 / (counters + 1)

@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions import dot
 from reelrank.operators import favorites as fav
 from reelrank.operators import items as itm
 from reelrank.operators.ivf import approx_top_k_by_dot
 from reelrank.operators.recommend import label, pack_lists, recommend
 from reelrank.operators.scoring import profiles, score_all, top_k_by_dot
 from reelrank.plans import inputs
+from reelrank.sources.artifacts import load_items
+from reelrank.sources.snapshots import stored
 
 
 def recommend_from_favorites(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
@@ -28,6 +31,28 @@ def recommend_from_favorites(spark: SparkSession, data_dir: str, top_n: int = 10
     return label(recs, items).select("user_id", "rec_rank", "item_id", "title", "score")
 
 
+def recommend_from_artifacts(spark: SparkSession, artifacts_dir: str, favorites: DataFrame, top_n: int = 10) -> DataFrame:
+    """The same from a folder of trained artifacts and any ``favorites``
+    (``user_id, item_id``); no raw catalog or ratings are read."""
+    items = load_items(spark, artifacts_dir)
+    return label(recommend(items, favorites, top_n), items).select("user_id", "rec_rank", "item_id", "title", "score")
+
+
+def recommendation_reasons(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """Each recommendation with the favorite that adds most to its score.
+
+    A score is the mean, over the user's favorites with a vector, of their dot
+    products with the item, so each favorite has its part of it."""
+    items = stored(inputs.item_table(spark, data_dir), "items")
+    favorites = stored(inputs.current_favorites(spark, data_dir).select("user_id", "item_id"), "favorites")
+    recs = recommend(items, favorites, top_n).join(items.select("item_id", "features"), "item_id")
+    usable = favorites.join(items, "item_id").select("user_id", F.col("item_id").alias("reason_item_id"), F.col("title").alias("reason_title"), F.col("features").alias("vector"))
+    part = F.struct(dot("features", "vector").alias("part"), (-F.col("reason_item_id")).alias("order"), "reason_item_id", "reason_title")
+    return recs.join(usable, "user_id").groupBy("user_id", "rec_rank", "item_id", "score").agg(F.max(part).alias("top"), F.count(F.lit(1)).alias("n")).select(
+        "user_id", "rec_rank", "item_id", "score", "top.reason_item_id", "top.reason_title", (F.col("top.part") / F.col("n")).alias("contribution")
+    )
+
+
 def recommendation_lists(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Each user's recommendations packed into one ordered list of
     ``(rec_rank, item_id, title, score)``."""
@@ -128,8 +153,14 @@ def title_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def favorites_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``user_id, item_id, added_seq`` replayed from the whole edit log."""
-    return inputs.current_favorites(spark, data_dir)
+    """``user_id, item_id, added_seq`` replayed from the whole edit log,
+    written as a table in the shared folder and read back."""
+    return stored(inputs.current_favorites(spark, data_dir), "favorites")
+
+
+def favorite_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each item entered and left each user's favorites, and by which edit."""
+    return fav.favorite_periods(inputs.edits(spark, data_dir))
 
 
 def favorites_as_of(spark: SparkSession, data_dir: str, as_of: str = "2024-07-01T00:00:00Z") -> DataFrame:

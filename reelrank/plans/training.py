@@ -13,13 +13,15 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions import dot
+from reelrank.operators import catalog as cat
 from reelrank.operators import items as itm
 from reelrank.operators import model as mdl
+from reelrank.operators import ratings as rat
 from reelrank.operators.scoring import top_k_by_dot
 from reelrank.plans import inputs
 from reelrank.sources import artifacts as art
-from reelrank.sources.tables import fresh_dir
+from reelrank.sources.snapshots import stored
+from reelrank.sources.tables import CATALOG, RATINGS, fresh_dir, read_table
 
 
 def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
@@ -31,49 +33,56 @@ def _fit_clean(spark: SparkSession, data_dir: str, **fit_args) -> tuple[DataFram
     return clean, mdl.fit(clean, **fit_args)
 
 
-def train_and_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     rank: int = 10, reg: float = 0.1, iterations: int = 10, seed: int = 42,
-                     blocks: int = 10, partitions: int | None = None) -> DataFrame:
-    """Turn the raw catalog and ratings into a trained model and the serving
-    artifacts; a retrain is a full rerun.
+def _export(spark: SparkSession, model: ALSModel, numbered: DataFrame, titles: DataFrame, folder: str) -> DataFrame:
+    """Store the model, the numbered item vectors and the index map, replacing
+    earlier output, and return the items as serving jobs load them."""
+    art.save_model(model, os.path.join(folder, "model"))
+    art.write_item_vectors(numbered, os.path.join(folder, "item_vectors"))
+    vectors = art.read_item_vectors(spark, os.path.join(folder, "item_vectors"))
+    art.write_index_map(vectors.join(titles, "item_id", "left"), os.path.join(folder, "index_map"))
+    return art.load_items(spark, folder)
+
 
-    Writes ``model/`` (the whole ALS model), ``item_vectors/`` (Parquet with
-    id and dense index) and ``index_map/`` (CSV: title, index, item id),
-    each replacing earlier output, and returns the exported item table
-    ``item_id, item_index, title, features`` read back.
+def export_artifacts(raw_catalog: DataFrame, raw_ratings: DataFrame, folder: str, **fit_args) -> DataFrame:
+    """Train on a raw catalog and raw ratings and write the serving artifacts
+    to ``folder``: ``model/`` (the whole ALS model), ``item_vectors/`` (Parquet
+    with id and dense index) and ``index_map/`` (CSV: title, index, item id).
     """
-    base = _out(spark, out_dir, "train")
-    clean, model = _fit_clean(
-        spark, data_dir, rank=rank, reg=reg, iterations=iterations, seed=seed, blocks=blocks,
-        partitions=partitions,
-    )
-    art.save_model(model, os.path.join(base, "model"))
-    factors = mdl.item_factors(model)
-    items = itm.dense_index(factors.join(inputs.titles(spark, data_dir), "item_id", "left")).select(
-        "item_id", "item_index", "title", "features"
-    )
-    vec_path = os.path.join(base, "item_vectors")
-    art.write_item_vectors(items, vec_path)
-    stored = art.read_item_vectors(spark, vec_path)
-    art.write_index_map(stored.join(inputs.titles(spark, data_dir), "item_id", "left"), os.path.join(base, "index_map"))
-    return stored.join(inputs.titles(spark, data_dir), "item_id", "left").select(
-        "item_id", "item_index", "title", "features"
-    )
+    catalog = cat.typed_catalog(raw_catalog)
+    ratings = rat.finite(rat.clean_ratings(rat.typed_ratings(raw_ratings), cat.catalog_ids(catalog)))
+    model = mdl.fit(ratings, **fit_args)
+    return _export(raw_catalog.sparkSession, model, itm.dense_index(mdl.item_factors(model)), cat.dedup_catalog(catalog), folder)
+
+
+def train_and_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, **fit_args) -> DataFrame:
+    """Turn the raw catalog and ratings into a trained model and the serving
+    artifacts (see :func:`export_artifacts`); a retrain is a full rerun.
+    Returns ``item_id, item_index, title, features`` as stored."""
+    return export_artifacts(read_table(spark, data_dir, CATALOG), read_table(spark, data_dir, RATINGS), _out(spark, out_dir, "train"), **fit_args)
+
+
+def train_from_csv(spark: SparkSession, catalog_csv: str, ratings_csv: str, out_dir: str, **fit_args) -> DataFrame:
+    """:func:`export_artifacts` from two CSV exports with headers, in any
+    order of columns.  An empty title is a missing one."""
+    catalog = art.read_text_csv(spark, catalog_csv).withColumn("title", F.expr("nullif(title, '')"))
+    return export_artifacts(catalog, art.read_text_csv(spark, ratings_csv, line_breaks=False), out_dir, **fit_args)
 
 
 def fit_rating_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the model on all clean ratings, save it, and report how well it
-    reproduces them: ``n_ratings, n_users, n_items, train_rmse, baseline_rmse``."""
-    clean, model = _fit_clean(spark, data_dir)
+    """Fit the model on the clean ratings, save it, and report how well it
+    reproduces them: ``n_ratings, n_users, n_items, train_rmse, baseline_rmse``.
+    Infinite ratings are counted, but neither fitted nor compared."""
+    clean = stored(inputs.clean_ratings(spark, data_dir).select("user_id", "item_id", "rating"), "ratings")
+    usable = rat.finite(clean)
+    model = mdl.fit(usable)
     art.save_model(model, os.path.join(_out(spark, out_dir, "model"), "model"))
-    scored = mdl.predict_by_factors(model, clean.select("user_id", "item_id", "rating"))
-    mean = clean.agg(F.avg("rating").alias("_mean"))
+    mean = usable.agg(F.avg("rating").alias("_mean"))
     counts = clean.agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("item_id").alias("n_items"),
     )
-    errs = scored.crossJoin(F.broadcast(mean)).agg(
+    errs = mdl.predict_by_factors(model, usable).crossJoin(F.broadcast(mean)).agg(
         F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("train_rmse"),
         F.sqrt(F.avg(F.pow(F.col("rating") - F.col("_mean"), 2))).alias("baseline_rmse"),
     )
@@ -83,7 +92,8 @@ def fit_rating_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def item_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned vector of every rated item."""
-    return mdl.item_factors(_fit_clean(spark, data_dir)[1])
+    model = _fit_clean(spark, data_dir, items_last=True)[1]
+    return model.userFactors.select(F.col("id").alias("item_id"), "features")
 
 
 def user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +116,8 @@ def save_and_reload_model(spark: SparkSession, data_dir: str, out_dir: str | Non
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on ratings before the split instant and score every later clean
     rating whose user and item the model has seen (repeats kept)."""
-    clean = inputs.training_ratings(spark, data_dir)
-    train = clean.where(F.col("ts").isNotNull() & (F.col("ts") < mdl.SPLIT_SECONDS))
+    clean = inputs.clean_ratings(spark, data_dir)
+    train = rat.finite(clean).where(F.col("ts") < mdl.SPLIT_SECONDS)
     later = clean.where(F.col("ts") >= mdl.SPLIT_SECONDS)
     model = mdl.fit(train)
     return mdl.predict_by_factors(model, later.select("user_id", "item_id", "rating")).select(
@@ -207,54 +217,19 @@ def _popular_hits(evaluated: DataFrame, rated: DataFrame, pop_rank: DataFrame,
     return first_n.join(liked_rows, ["user_id", "item_id"], "left_semi").select("user_id").distinct()
 
 
-def resume_training_after_stop(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                               stop_after: int = 4, iterations: int = 10) -> DataFrame:
-    """Fit the factor model in stored iterations, stop after ``stop_after``,
-    then continue from the last stored iteration up to ``iterations``.
-
-    Returns ``side, id, features, iteration`` of the final factors.  Calling
-    it again with the same ``work_dir`` finds every iteration stored and
-    only reads the result.
-    """
-    from reelrank.operators.resumable_als import fit_resumable
-
-    folder = _out(spark, work_dir, "resumable-fit")
-    clean = inputs.training_ratings(spark, data_dir)
-    ratings_path = os.path.join(folder, "ratings")
-    if not art.path_exists(spark, ratings_path):
-        clean.select("user_id", "item_id", "rating").write.parquet(ratings_path)
-    ratings = spark.read.parquet(ratings_path)
-    fit_resumable(spark, ratings, folder, iterations=stop_after)
-    users, items, done = fit_resumable(spark, ratings, folder, iterations=iterations)
-    return users.select(F.lit("user").alias("side"), "id", "features").unionByName(
-        items.select(F.lit("item").alias("side"), "id", "features")
-    ).withColumn("iteration", F.lit(done))
-
-
 def retrain_on_new_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export artifacts from the ratings before the split instant, then
-    retrain on all ratings once the newer batch arrives and export a fresh,
-    consistent set (item vectors and index map agree on every id and index).
+    retrain on all ratings once the newer batch arrives.
 
+    Items keep the index that the first export gave them, and newly rated
+    items get the next ones, so stored references to an index stay right.
     Returns the refreshed item table ``item_id, item_index, title, features``.
     """
     base = _out(spark, out_dir, "retrain")
-    clean = inputs.training_ratings(spark, data_dir)
-    titles = inputs.titles(spark, data_dir)
-
-    def export(ratings: DataFrame, folder: str) -> DataFrame:
-        model = mdl.fit(ratings)
-        art.save_model(model, os.path.join(folder, "model"))
-        items = itm.dense_index(mdl.item_factors(model).join(titles, "item_id", "left"))
-        art.write_item_vectors(items, os.path.join(folder, "item_vectors"))
-        art.write_index_map(items, os.path.join(folder, "index_map"))
-        check = art.artifact_check(
-            art.read_index_map(spark, os.path.join(folder, "index_map")),
-            art.read_item_vectors(spark, os.path.join(folder, "item_vectors")),
-        )
-        art.require_ok(check)
-        return art.read_item_vectors(spark, os.path.join(folder, "item_vectors"))
-
-    export(clean.where(F.col("ts") < mdl.SPLIT_SECONDS), os.path.join(base, "v1"))
-    refreshed = export(clean, os.path.join(base, "v2"))
-    return refreshed.join(titles, "item_id", "left").select("item_id", "item_index", "title", "features")
+    ratings, titles = inputs.training_ratings(spark, data_dir), inputs.titles(spark, data_dir)
+    model = mdl.fit(ratings.where(F.col("ts") < mdl.SPLIT_SECONDS))
+    old = _export(spark, model, itm.dense_index(mdl.item_factors(model)), titles, os.path.join(base, "v1")).select("item_id", "item_index")
+    model = mdl.fit(ratings)
+    fresh = mdl.item_factors(model)
+    added = itm.dense_index(fresh.join(old, "item_id", "left_anti")).withColumn("item_index", F.col("item_index") + old.count())
+    return _export(spark, model, fresh.join(old, "item_id").unionByName(added), titles, os.path.join(base, "v2"))

@@ -19,6 +19,7 @@ VECTORS = "movie_vectors"
 EDITS = "favorite_edits"
 QUERIES = "title_queries"
 REQUESTS = "rec_requests"
+PICKS = "search_picks"
 
 
 def table_path(data_dir: str, name: str) -> str:

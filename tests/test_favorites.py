@@ -68,8 +68,7 @@ def test_episodes_do_not_depend_on_chunk_width(spark, monkeypatch, chunk):
     def episodes():
         return sorted(tuple(r) for r in fav.favorite_episodes(df).collect())
 
-    whole = episodes()  # small groups: one window per group
-    monkeypatch.setattr(fav, "MAX_WINDOW_GROUP", 0)
+    whole = episodes()  # every history fits in one chunk
     monkeypatch.setattr(fav, "SEQ_CHUNK", chunk)
     assert episodes() == whole
 
@@ -131,7 +130,8 @@ def _split_files(spark, folder, name, rows, schema, parts, seed):
         pq.write_table(pa.Table.from_pylist(chunk, schema=arrow_schema), os.path.join(folder, f"{name}_{p:03d}.parquet"))
 
 
-def test_stream_equals_batch_and_restarts(spark, scratch_dir, small_dir):
+def test_stream_equals_batch_and_restarts(spark, scratch_dir, small_dir, monkeypatch):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
     src = os.path.join(small_dir, "favorite_edits.parquet")
     full = spark.read.parquet(src)
     rows = [tuple(r) for r in full.collect()]
