@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions import utc_date
+from reelrank.functions import utc_date, utc_hour_start
 
 _NEVER = -(2**63)
 
@@ -200,11 +200,37 @@ def favorites_at(episodes: DataFrame, moments: DataFrame, key: str, time_col: st
     ).select(key, "user_id", "item_id", "added_seq")
 
 
+def last_edit_times(edits: DataFrame, moments: DataFrame, time_col: str,
+                    bucket_seconds: int = BAND_BUCKET_SECONDS) -> DataFrame:
+    """``moments`` with ``list_time``: when their user last edited favorites, at
+    ``time_col`` or before it (null: never).  The list has not changed since.
+
+    Histories are cut into time buckets, as one user may own most edits: the
+    last edit is in the moment's own bucket, or else the last of an earlier one.
+    """
+    rows = moments.withColumns({"_at": F.col(time_col), "_edit": F.lit(None).cast("timestamp"), "_asked": F.lit(True)}).unionByName(
+        edits.select("user_id", F.col("event_time").alias("_at"), F.col("event_time").alias("_edit")), allowMissingColumns=True
+    ).withColumn("_b", _time_bucket(F.col("_at"), bucket_seconds * 1_000_000))
+    earlier = Window.partitionBy("user_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = rows.groupBy("user_id", "_b").agg(F.max("_edit").alias("_last")).select("user_id", "_b", F.max("_last").over(earlier).alias("_before"))
+    own = F.max("_edit").over(Window.partitionBy("user_id", "_b").orderBy("_at"))  # edits of the same instant included
+    return rows.withColumn("_own", own).where("_asked").join(buckets, ["user_id", "_b"]).select(
+        *moments.columns, F.coalesce("_own", "_before").alias("list_time")
+    )
+
+
 def dedup_edits(edits: DataFrame) -> DataFrame:
     """One row per seq; rows equal in seq are copies of one event."""
     return edits.dropDuplicates(["seq"])
 
 
+def hourly_activity(edits: DataFrame) -> DataFrame:
+    """Edits and editing users per UTC hour and operation, of distinct edits."""
+    return edits.groupBy(utc_hour_start("event_time").alias("hour_start"), "op").agg(
+        F.count(F.lit(1)).alias("n_edits"), F.count_distinct("user_id").alias("n_users")
+    )
+
+
 def edit_problems(edits: DataFrame, catalog_keys: DataFrame) -> DataFrame:
     """Every distinct event with ``reason``: ``null_item`` for an add or
     remove without an item, ``unknown_item`` when the item is not a catalog

@@ -1,22 +1,18 @@
 """A stored favorites table kept current by merging batches of edits.
 
-Parquet has no in-place upsert, so the store is a series of versions, each
-written in full below one folder.  A version holds the *compacted* edit log:
-for each (user, item) the last remove and every add after it, and for each
-user the last clear.  Compaction is a join-semilattice: merging a batch is
-``compact(version ∪ batch)``, which gives the same state for any batch order
-and leaves it unchanged when a batch is merged twice, and old edits that
-arrive late are still applied by their seq.
+The store holds the *compacted* edit log: for each (user, item) the last
+remove and every add after it, and for each user the last clear.  Compacting
+gives the same state for any batch order and leaves it unchanged when a batch
+is merged twice, and old edits that arrive late are still applied by their seq.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.favorites import current_favorites
+from reelrank.sources.snapshots import MergedTable
 
 STATE_COLUMNS = ["seq", "user_id", "op", "item_id"]
 
@@ -47,31 +43,17 @@ def compact(edits: DataFrame) -> DataFrame:
 
 
 class FavoritesStore:
-    """Versioned favorites state below ``root``; each merge writes the next
-    version and later reads use the newest one."""
+    """Favorites kept below ``root``; a store that exists is continued."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.version = -1
-
-    def _path(self, version: int) -> str:
-        return os.path.join(self.root, f"v{version:06d}")
-
-    def state(self) -> DataFrame:
-        """The newest compacted edit log."""
-        if self.version < 0:
-            raise RuntimeError("the favorites store is empty; merge a first batch")
-        return self.spark.read.parquet(self._path(self.version))
+        self._edits = MergedTable(spark, root, "seq bigint, user_id int, op string, item_id int", compact)
+        self._next = self._edits.next_batch()
 
     def merge(self, batch: DataFrame) -> None:
-        """Merge a batch of edits (``seq, user_id, op, item_id``); the first
-        merge writes the initial table."""
-        incoming = batch.select(*STATE_COLUMNS)
-        merged = incoming if self.version < 0 else self.state().unionByName(incoming)
-        compact(merged).write.mode("errorifexists").parquet(self._path(self.version + 1))
-        self.version += 1
+        """Merge a batch of edits (``seq, user_id, op, item_id``)."""
+        self._edits.add(batch.select(*STATE_COLUMNS), self._next)
+        self._next += 1
 
     def favorites(self) -> DataFrame:
         """Current favorites ``user_id, item_id, added_seq`` of the stored state."""
-        return current_favorites(self.state())
+        return current_favorites(self._edits.read())

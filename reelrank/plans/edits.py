@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions import utc_date, utc_hour_start, utc_week_start
+from reelrank.functions import utc_date, utc_week_start
 from reelrank.operators import favorites as fav
 from reelrank.operators.merge import FavoritesStore
 from reelrank.plans import inputs
@@ -45,10 +46,7 @@ def daily_favorites_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edit_activity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct edits and editing users per UTC hour and operation."""
-    e = fav.dedup_edits(inputs.edits(spark, data_dir))
-    return e.groupBy(utc_hour_start("event_time").alias("hour_start"), "op").agg(
-        F.count(F.lit(1)).alias("n_edits"), F.count_distinct("user_id").alias("n_users")
-    )
+    return fav.hourly_activity(fav.dedup_edits(inputs.edits(spark, data_dir)))
 
 
 def weekly_trending_favorites(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -68,25 +66,18 @@ def weekly_trending_favorites(spark: SparkSession, data_dir: str, n: int = 10) -
 
 
 def merge_favorite_edits_batch(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Keep a stored favorites table current by merging day batches of the
-    edit log, out of order and with one batch merged twice; returns the
-    favorites of the final stored table.
+    """Keep a stored favorites table current by merging the edit log one UTC
+    day at a time; returns the favorites of the final table.
 
-    The first merged day writes the initial table; later days are merged
-    newest first (so older edits arrive late), then the first day again.
-    The batch list is the log's distinct UTC days, a small list of dates.
+    The middle day writes the initial table, then come the later days and the
+    earlier (late) ones, and the middle day once more.  Only the dates pass
+    through the driver; the time range of a day reaches the scan.
     """
-    edits = inputs.edits(spark, data_dir).withColumn("_day", utc_date("event_time"))
-    days = [r["_day"] for r in edits.select("_day").distinct().orderBy("_day").collect()]
+    edits = inputs.edits(spark, data_dir)
+    days = sorted(r.day for r in edits.select(utc_date("event_time").alias("day")).distinct().collect())
     store = FavoritesStore(spark, store_dir or fresh_dir(spark, "favorites-store"))
-    if not days:
-        return fav.current_favorites(edits.drop("_day"))
-    first = days[len(days) // 2]
-    store.merge(edits.where(F.col("_day") == first))
-    later = [d for d in days if d > first]
-    earlier = [d for d in days if d < first]
-    # newest batches first, then the older (late) ones, then a rerun
-    for group in (later, earlier, [first]):
-        if group:
-            store.merge(edits.where(F.col("_day").isin(group)))
+    middle = len(days) // 2
+    for day in days[middle:] + days[:middle] + days[middle:middle + 1]:
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        store.merge(edits.where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(start + dt.timedelta(days=1)))))
     return store.favorites()

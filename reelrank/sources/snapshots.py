@@ -1,15 +1,14 @@
-"""Versioned tables: each update writes a complete new snapshot folder.
+"""Tables that batches keep current, in Parquet files that never change.
 
-Parquet files cannot be updated in place, so a table that streaming batches
-keep current is a folder of snapshots ``v000000``, ``v000001``, ...  A
-snapshot is written under the number of the batch that produced it, so a
-batch replayed after a failure rewrites the same snapshot from the same
-input, and its predecessor is never overwritten.
+A batch is written below its own number, so a batch replayed after a failure
+replaces its own rows only.  :class:`BatchLog` keeps the rows of all batches,
+:class:`MergedTable` merges them into one row (or a few) per key.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,11 +55,6 @@ class SnapshotTable:
                     found.append(int(name[1:]))
         return sorted(found)
 
-    def latest_before(self, version: int) -> int | None:
-        """The newest complete snapshot older than ``version``."""
-        older = [v for v in self.versions() if v < version]
-        return older[-1] if older else None
-
     def latest(self) -> int | None:
         """The newest complete snapshot."""
         found = self.versions()
@@ -110,14 +104,76 @@ class BatchLog:
         """Store the rows of batch ``batch_id``."""
         df.write.mode("overwrite").parquet(os.path.join(self.root, f"batch={batch_id}"))
 
-    def read(self, before: int | None = None, upto: int | None = None) -> DataFrame | None:
-        """Rows of the complete batches, optionally only those numbered below
-        ``before`` or at most ``upto``; None when there are none."""
+    def read(self, after: int | None = None, upto: int | None = None) -> DataFrame | None:
+        """Rows of the complete batches, optionally only those numbered above
+        ``after`` or at most ``upto``; None when there are none."""
         chosen = [
             b for b in self.batches()
-            if (before is None or b < before) and (upto is None or b <= upto)
+            if (after is None or b > after) and (upto is None or b <= upto)
         ]
         if not chosen:
             return None
         paths = [os.path.join(self.root, f"batch={b}") for b in chosen]
         return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths).drop("batch")
+
+
+#: Batches that a merged table gathers before it folds them into its base.
+FOLD_AFTER = 32
+
+
+class MergedTable:
+    """A table whose upkeep costs as much as its batches, not as its size.
+
+    Batches are stored as they come.  After every ``FOLD_AFTER`` of them they
+    are folded into a new base, and readers merge the base with the batches
+    since.  ``merge`` takes and returns rows of ``schema`` and must not depend
+    on the order of its input, on repeats, or on whether some of it was merged
+    before; late and replayed batches then leave the table right.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self.spark, self.schema, self.merge = spark, schema, merge
+        self._base = SnapshotTable(spark, os.path.join(root, "base"))
+        self._log = BatchLog(spark, os.path.join(root, "batches"), schema)
+        base = self._base.latest()
+        self._waiting = len([b for b in self._log.batches() if base is None or b > base])
+        self._written: list[tuple[int, str]] = []
+
+    def next_batch(self) -> int:
+        """A number above those of all stored batches."""
+        return max([-1, *self._base.versions(), *self._log.batches()]) + 1
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch."""
+        self._log.write(rows, batch_id)
+        self._written.append((batch_id, os.path.join(self._log.root, f"batch={batch_id}")))
+        self._waiting += 1
+        if self._waiting >= FOLD_AFTER:
+            self._fold(batch_id)
+
+    def _fold(self, batch_id: int) -> None:
+        previous = self._base.latest()
+        if previous is None or previous < batch_id:
+            self._base.write(self.read(), batch_id)
+            self._written.append((batch_id, self._base._path(batch_id)))
+            if previous is not None:
+                self._remove_before(previous)
+        self._waiting = 0
+
+    def _remove_before(self, version: int) -> None:
+        """Remove what this object wrote and the base ``version`` replaced.
+        That base itself stays, for readers that still use it."""
+        fs, _ = self._base._fs()
+        for number, path in self._written:
+            if number < version:
+                fs.delete(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path), True)
+        self._written = [(number, path) for number, path in self._written if number >= version]
+
+    def read(self) -> DataFrame:
+        """The merged rows of all batches."""
+        base = self._base.latest()
+        rows = self._log.read(after=base)
+        if base is not None:
+            folded = self._base.read(base)
+            rows = folded if rows is None else folded.unionByName(rows)
+        return self.merge(self.spark.createDataFrame([], self.schema) if rows is None else rows)
