@@ -129,55 +129,48 @@ def _dot_all(q: np.ndarray, m: np.ndarray) -> np.ndarray:
     return scores
 
 
+# Scores that one output batch holds at most when all are kept.
+SLICE_SCORES = 1 << 20
+
+
+def _scored_rows(keys: np.ndarray, items: np.ndarray, scores: np.ndarray, wants: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(keys, pa.int64()), pa.array(items, pa.int32()), pa.array(scores, pa.float64()), pa.array(wants, pa.int32())]
+    return pa.RecordBatch.from_arrays(columns, schema=_ARROW_SCHEMA)
+
+
+def _best_places(scores: np.ndarray, iids: np.ndarray, ks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each row's best ``ks[row]`` scores, ties by item id."""
+    at = np.maximum(scores.shape[1] - ks, 0)
+    # everything scoring at least a row's last wanted score, ties included
+    cuts = np.take_along_axis(np.partition(scores, np.unique(at), axis=1), at[:, None], axis=1)
+    rows, cols = np.nonzero(scores >= cuts)
+    order = np.lexsort((iids[cols], -scores[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    keep = np.arange(len(rows)) - np.searchsorted(rows, rows) < ks[rows]
+    return rows[keep], cols[keep]
+
+
 def _best_of_block(batches: Iterator[pa.RecordBatch], rank: int, keep_all: bool) -> Iterator[pa.RecordBatch]:
     """For each (query block, item block) row: scores = Q @ I.T, then the
     best ``k`` items per query by (score desc, item_id asc), or all scores."""
     for batch in batches:
         cols = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-        out_keys, out_items, out_scores, out_wants = [], [], [], []
         for r in range(batch.num_rows):
-            qkeys = cols["_qkeys"][r].values.to_numpy(zero_copy_only=False)
-            qks = cols["_qks"][r].values.to_numpy(zero_copy_only=False)
-            qwants = cols["_qwants"][r].values.to_numpy(zero_copy_only=False)
-            iids = cols["_iids"][r].values.to_numpy(zero_copy_only=False)
+            qkeys, ks, wants, iids = (cols[c][r].values.to_numpy(zero_copy_only=False) for c in ("_qkeys", "_qks", "_qwants", "_iids"))
             q = _matrix(cols["_qvecs"][r].values, rank)
             m = _matrix(cols["_ivecs"][r].values, rank)
-            if len(qkeys) == 0 or len(iids) == 0:
-                continue
-            scores = _dot_all(q, m)
             if keep_all:
-                out_keys.append(np.repeat(qkeys, len(iids)))
-                out_items.append(np.tile(iids, len(qkeys)))
-                out_scores.append(scores.ravel())
-                out_wants.append(np.repeat(qwants, len(iids)))
+                step = max(1, SLICE_SCORES // len(iids))
+                for a in range(0, len(qkeys), step):
+                    part = slice(a, a + step)
+                    scores = _dot_all(q[part], m)
+                    yield _scored_rows(np.repeat(qkeys[part], len(iids)), np.tile(iids, len(scores)), scores.ravel(), np.repeat(wants[part], len(iids)))
                 continue
-            for qi in range(len(qkeys)):
-                kk = int(qks[qi])
-                if kk <= 0:
-                    continue
-                row = scores[qi]
-                if kk < len(iids):
-                    # everything scoring at least the kk-th best, ties included
-                    cut = np.partition(row, len(iids) - kk)[len(iids) - kk]
-                    cand = np.nonzero(row >= cut)[0]
-                else:
-                    cand = np.arange(len(iids))
-                order = np.lexsort((iids[cand], -row[cand]))[:kk]
-                chosen = cand[order]
-                out_keys.append(np.full(len(chosen), qkeys[qi], dtype=np.int64))
-                out_items.append(iids[chosen])
-                out_scores.append(row[chosen])
-                out_wants.append(np.full(len(chosen), qwants[qi], dtype=np.int32))
-        if out_keys:
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate(out_keys), pa.int64()),
-                    pa.array(np.concatenate(out_items).astype(np.int32), pa.int32()),
-                    pa.array(np.concatenate(out_scores), pa.float64()),
-                    pa.array(np.concatenate(out_wants).astype(np.int32), pa.int32()),
-                ],
-                schema=_ARROW_SCHEMA,
-            )
+            some = ks > 0
+            if some.any():
+                scores = _dot_all(q[some], m)
+                rows, places = _best_places(scores, iids, ks[some])
+                yield _scored_rows(qkeys[some][rows], iids[places], scores[rows, places], wants[some][rows])
 
 
 def _block_pairs(queries: DataFrame, items: DataFrame, key: str, vec: str, k: str,

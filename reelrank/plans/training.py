@@ -8,6 +8,7 @@ a fresh folder under the session's shared checkpoint folder).
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -161,60 +162,93 @@ def tune_rank_and_reg(spark: SparkSession, data_dir: str, ranks: tuple[int, ...]
     return mdl.best_of_grid(results)
 
 
+def _popular_items(train: DataFrame, users: DataFrame, rated: DataFrame, n: int) -> DataFrame:
+    """Each user's ``n`` most often rated items that the user has not rated:
+    the best by dot product when an item's vector is its number of ratings."""
+    counts = train.groupBy("item_id").agg(F.array(F.count(F.lit(1)).cast("double")).alias("features"))
+    return top_k_by_dot(users.withColumn("profile", F.array(F.lit(1.0))), counts, n, exclude=rated, rank=1)
+
+
 def holdout_hit_rate_at_10(spark: SparkSession, data_dir: str, n: int = 10, liked: float = 4.0) -> DataFrame:
     """Share of evaluated users whose ``n`` best unrated training items (by
     prediction) include an item they rated at least ``liked`` later, next to
     a most-rated-first baseline."""
     train, test = mdl.time_split(inputs.training_ratings(spark, data_dir))
+    train = stored(train, "train")
     model = mdl.fit(train)
-    train_items = train.select("item_id").distinct()
-    train_users = train.select("user_id").distinct()
-    liked_rows = (
-        test.where(F.col("rating") >= liked)
-        .join(train_users, "user_id", "left_semi")
-        .join(train_items, "item_id", "left_semi")
-        .select("user_id", "item_id").distinct()
-    )
+    liked_rows = mdl.seen_in(test.where(F.col("rating") >= liked), train).select("user_id", "item_id").distinct()
     evaluated = liked_rows.select("user_id").distinct()
     rated = train.select("user_id", "item_id").distinct()
     users = mdl.user_factors(model).join(evaluated, "user_id", "left_semi")
     best = top_k_by_dot(users, mdl.item_factors(model), n, key="user_id", vec="features", exclude=rated)
-    hits = best.join(liked_rows, ["user_id", "item_id"], "left_semi").select("user_id").distinct()
-    # baseline: items by training rating count, ties by id; a user's n best
-    # unrated ones come from the first n + (items the user rated) of the list
-    popularity = train.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
-    pop_rank = popularity.select(
-        "item_id", F.row_number().over(Window.orderBy(F.desc("_n"), "item_id")).alias("_pos")
-    )
-    base_hits = _popular_hits(evaluated, rated, pop_rank, liked_rows, n)
     n_users = evaluated.agg(F.count(F.lit(1)).alias("n_users"))
-    n_hits = hits.agg(F.count(F.lit(1)).alias("_hits"))
-    n_base = base_hits.agg(F.count(F.lit(1)).alias("_base"))
-    return n_users.crossJoin(n_hits).crossJoin(n_base).select(
+
+    def hits(lists: DataFrame, name: str) -> DataFrame:
+        return lists.join(liked_rows, ["user_id", "item_id"], "left_semi").agg(F.count_distinct("user_id").alias(name))
+
+    return n_users.crossJoin(hits(best, "_hits")).crossJoin(hits(_popular_items(train, evaluated, rated, n), "_base")).select(
         "n_users",
         (F.col("_hits") / F.col("n_users")).alias("hit_rate"),
         (F.col("_base") / F.col("n_users")).alias("baseline_hit_rate"),
     )
 
 
-def _popular_hits(evaluated: DataFrame, rated: DataFrame, pop_rank: DataFrame,
-                  liked_rows: DataFrame, n: int) -> DataFrame:
-    """Users for whom a liked test item is among their ``n`` most popular
-    training items they did not rate.
+def hold_out_latest(ratings: DataFrame, share: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Each user's ratings up to the latest ``1 / share`` (rounded down), and
+    those, in order of time, item and rating.
 
-    A user who rated r items finds their n best unrated ones within the
-    first n + r places of the popularity list, so each user expands to
-    exactly n + r slots (an equi-join on the place), linear in their ratings.
+    The place of a rating is its place within a month plus the sizes of the
+    user's earlier months, so no window spans a whole user.
     """
-    per_user = rated.join(evaluated, "user_id", "left_semi").groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_r")
+    order = ["ts", "item_id", "rating"]
+    rows = ratings.withColumn("_month", F.floor(F.col("ts") / F.lit(30 * 86400)))
+    whole, earlier = Window.partitionBy("user_id"), Window.partitionBy("user_id").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = rows.groupBy("user_id", "_month").agg(F.count(F.lit(1)).alias("_n")).select(
+        "user_id", "_month", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), F.sum("_n").over(whole).alias("_all")
+    )
+    place = F.row_number().over(Window.partitionBy("user_id", "_month").orderBy(*order))
+    late = F.col("_before") + F.col("_place") > F.col("_all") - F.floor(F.col("_all") / share)
+    placed = stored(rows.withColumn("_place", place).join(months, ["user_id", "_month"]).select("user_id", *order, late.alias("_late")), "split")
+    return placed.where(~F.col("_late")).drop("_late"), placed.where("_late").drop("_late")
+
+
+def list_quality(lists: DataFrame, relevant: DataFrame, n: int) -> DataFrame:
+    """One row, ``ndcg, hit_rate``: means over the users of ``relevant``
+    (``user_id, item_id``) of how well ``lists`` (with ``rec_rank``) order
+    their items.  An item at place p gains 1 / log2(p + 1), and the sum is
+    divided by the best one possible in ``n`` places."""
+    gain = 1 / F.log2(F.col("rec_rank") + 1.0)
+    gained = lists.join(relevant, ["user_id", "item_id"], "left_semi").groupBy("user_id").agg(F.sum(gain).alias("_gain"))
+    places = F.sequence(F.lit(1), F.least(F.count(F.lit(1)), F.lit(n)).cast("int"))
+    best = relevant.groupBy("user_id").agg(F.aggregate(places, F.lit(0.0), lambda s, p: s + 1 / F.log2(p + 1.0)).alias("_best"))
+    return best.join(gained, "user_id", "left").agg(
+        F.coalesce(F.avg(F.coalesce(F.col("_gain") / F.col("_best"), F.lit(0.0))), F.lit(0.0)).alias("ndcg"),
+        F.coalesce(F.avg(F.col("_gain").isNotNull().cast("double")), F.lit(0.0)).alias("hit_rate"),
     )
-    slots = per_user.select("user_id", F.explode(F.sequence(F.lit(1), F.col("_r") + n)).alias("_pos"))
-    cand = slots.join(pop_rank, "_pos").join(rated, ["user_id", "item_id"], "left_anti")
-    first_n = cand.withColumn(
-        "_k", F.row_number().over(Window.partitionBy("user_id").orderBy("_pos"))
-    ).where(F.col("_k") <= n)
-    return first_n.join(liked_rows, ["user_id", "item_id"], "left_semi").select("user_id").distinct()
+
+
+def holdout_ndcg_at_10(spark: SparkSession, data_dir: str, n: int = 10, liked: float = 4.0,
+                       ranks: tuple[int, ...] = (10, 20), regs: tuple[float, ...] = (0.01, 0.1, 1.0)) -> DataFrame:
+    """How well each model of a small grid orders what users liked among their
+    latest, held-out ratings: ``rank, reg, n_users, ndcg, hit_rate,
+    baseline_ndcg, best``.  The baseline lists the most rated items first."""
+    timed = inputs.training_ratings(spark, data_dir).where(F.col("ts") != 0)
+    train, held_out = hold_out_latest(timed)
+    rated = stored(train.select("user_id", "item_id").distinct(), "rated")
+    likes = mdl.seen_in(held_out.where(F.col("rating") >= liked), train).select("user_id", "item_id").distinct()
+    relevant = stored(likes.join(rated, ["user_id", "item_id"], "left_anti"), "relevant")
+    users = relevant.select("user_id").distinct()
+    baseline = list_quality(_popular_items(train, users, rated, n), relevant, n).select(F.col("ndcg").alias("baseline_ndcg"))
+    shared = stored(users.agg(F.count(F.lit(1)).alias("n_users")).crossJoin(baseline), "baseline")
+    rows = []
+    for rank in ranks:
+        for reg in regs:
+            model = mdl.fit(train, rank=rank, reg=reg)
+            factors = mdl.user_factors(model).join(users, "user_id", "left_semi")
+            lists = top_k_by_dot(factors, mdl.item_factors(model), n, vec="features", exclude=rated, rank=rank)
+            rows.append(list_quality(lists, relevant, n).select(F.lit(rank).alias("rank"), F.lit(reg).alias("reg"), "ndcg", "hit_rate"))
+    best = F.row_number().over(Window.orderBy(F.desc("ndcg"), "rank", "reg")) == 1  # one row for each model
+    return reduce(DataFrame.unionByName, rows).crossJoin(shared).select("rank", "reg", "n_users", "ndcg", "hit_rate", "baseline_ndcg", best.alias("best"))
 
 
 def retrain_on_new_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -107,3 +107,28 @@ def test_common_rotation(spark):
     turn = np.linalg.qr(rng.standard_normal((10, 10)))[0]
     pairs = spark.createDataFrame([(a.tolist(), b.tolist()) for a, b in zip(old @ turn, old)], "new array<double>, old array<double>")
     assert np.allclose(retraining.common_rotation(pairs, "new", "old"), turn.T)
+
+
+def test_ordering_of_held_out_ratings(spark, tables):
+    """Against the same split and gains worked out row by row."""
+    ratings = sorted((int(u), int(t), int(i), float(r)) for u, i, r, t in tables[2] if r != "Infinity")
+    train, late = [], []
+    for user in {r[0] for r in ratings}:
+        own = [r for r in ratings if r[0] == user]
+        cut = len(own) - len(own) // 5
+        train, late = train + own[:cut], late + own[cut:]
+    frame = spark.createDataFrame(ratings, "user_id int, ts bigint, item_id int, rating double")
+    for found, expected in zip(training.hold_out_latest(frame), (train, late)):
+        assert sorted((r.user_id, r.ts, r.item_id, r.rating) for r in found.collect()) == sorted(expected)
+
+    rated, counts = {(r[0], r[2]) for r in train}, {i: sum(r[2] == i for r in train) for i in {r[2] for r in train}}
+    liked = {(u, i) for u, _, i, r in late if r >= 4 and i in counts and (u, i) not in rated}
+    ndcg = []
+    for user in {u for u, _ in liked}:
+        places = [i for i in sorted(counts, key=lambda i: (-counts[i], i)) if (user, i) not in rated][:10]
+        wanted = sum(u == user for u, _ in liked)
+        ndcg.append(sum(1 / np.log2(p + 2) for p, i in enumerate(places) if (user, i) in liked) / sum(1 / np.log2(p + 2) for p in range(min(wanted, 10))))
+    rows = training.holdout_ndcg_at_10(spark, tables[0], ranks=(2, 3), regs=(0.1,)).collect()
+    assert [(r["rank"], r.n_users) for r in sorted(rows)] == [(2, len(ndcg)), (3, len(ndcg))]
+    assert all(r.baseline_ndcg == pytest.approx(np.mean(ndcg)) and 0 <= r.ndcg <= r.hit_rate <= 1 for r in rows)
+    assert [r.best for r in sorted(rows, key=lambda r: (-r.ndcg, r["rank"]))] == [True, False]
