@@ -51,8 +51,12 @@ class FavoritesStore:
 
     def merge(self, batch: DataFrame) -> None:
         """Merge a batch of edits (``seq, user_id, op, item_id``)."""
-        self._edits.add(batch.select(*STATE_COLUMNS), self._next)
-        self._next += 1
+        self.merge_all([batch])
+
+    def merge_all(self, batches: list[DataFrame]) -> None:
+        """Merge a backlog of batches, each stored as its own."""
+        self._edits.add_all([b.select(*STATE_COLUMNS) for b in batches], self._next)
+        self._next += len(batches)
 
     def favorites(self) -> DataFrame:
         """Current favorites ``user_id, item_id, added_seq`` of the stored state."""

@@ -76,8 +76,13 @@ def merge_favorite_edits_batch(spark: SparkSession, data_dir: str, store_dir: st
     edits = inputs.edits(spark, data_dir)
     days = sorted(r.day for r in edits.select(utc_date("event_time").alias("day")).distinct().collect())
     store = FavoritesStore(spark, store_dir or fresh_dir(spark, "favorites-store"))
-    middle = len(days) // 2
-    for day in days[middle:] + days[:middle] + days[middle:middle + 1]:
+
+    def edits_of(day: dt.date) -> DataFrame:
         start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-        store.merge(edits.where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(start + dt.timedelta(days=1)))))
+        return edits.where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(start + dt.timedelta(days=1))))
+
+    middle = len(days) // 2
+    first = [edits_of(day) for day in days[middle:middle + 1]]
+    for backlog in (first, [edits_of(day) for day in days[middle + 1:] + days[:middle]], first):
+        store.merge_all(backlog)
     return store.favorites()

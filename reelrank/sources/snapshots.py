@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -119,6 +120,8 @@ class BatchLog:
 
 #: Batches that a merged table gathers before it folds them into its base.
 FOLD_AFTER = 32
+#: Batches of a backlog that are written at the same time.
+WRITERS = 8
 
 
 class MergedTable:
@@ -145,11 +148,16 @@ class MergedTable:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch."""
-        self._log.write(rows, batch_id)
-        self._written.append((batch_id, os.path.join(self._log.root, f"batch={batch_id}")))
-        self._waiting += 1
+        self.add_all([rows], batch_id)
+
+    def add_all(self, batches: list[DataFrame], first_id: int) -> None:
+        """Store a backlog of batches, numbered from ``first_id``, some at a time."""
+        with ThreadPoolExecutor(WRITERS) as pool:
+            list(pool.map(self._log.write, batches, range(first_id, first_id + len(batches))))
+        self._written += [(b, os.path.join(self._log.root, f"batch={b}")) for b in range(first_id, first_id + len(batches))]
+        self._waiting += len(batches)
         if self._waiting >= FOLD_AFTER:
-            self._fold(batch_id)
+            self._fold(first_id + len(batches) - 1)
 
     def _fold(self, batch_id: int) -> None:
         previous = self._base.latest()
