@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import favorites as fav
 from reelrank.operators.merge import FavoritesStore
+from reelrank.sources import snapshots
 from reelrank.streaming import jobs as streams
 
 EDITS = [
@@ -106,12 +107,17 @@ def test_favorites_at_equals_interval_test(spark, bucket_seconds):
     assert got == expect
 
 
-def test_merge_any_order_twice(spark, edits, scratch_dir):
+@pytest.mark.parametrize("fold_after", [2, 32])
+def test_merge_any_order_twice(spark, edits, scratch_dir, monkeypatch, fold_after):
+    monkeypatch.setattr(snapshots, "FOLD_AFTER", fold_after)
     rows = _rows(EDITS)
     batches = [rows[i:i + 3] for i in range(0, len(rows), 3)]
     order = [3, 0, 4, 2, 1, 0, 3]
     store = FavoritesStore(spark, os.path.join(scratch_dir, "store"))
-    for b in order:
+    for b in order[:5]:
+        store.merge(spark.createDataFrame(batches[b], SCHEMA))
+    store = FavoritesStore(spark, os.path.join(scratch_dir, "store"))  # continued by another run
+    for b in order[5:]:
         store.merge(spark.createDataFrame(batches[b], SCHEMA))
     got = sorted(tuple(r) for r in store.favorites().collect())
     assert got == sorted(tuple(r) for r in fav.current_favorites(edits).collect())
