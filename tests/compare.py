@@ -13,6 +13,11 @@ import pandas as pd
 TABLES = ["movie_catalog", "movie_ratings", "movie_vectors", "favorite_edits", "title_queries", "rec_requests"]
 
 
+def data_root() -> str:
+    """The folder that holds the test tables."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
     """Run ``sql`` with the raw tables of ``data_dir`` registered as views."""
     con = duckdb.connect()

@@ -16,9 +16,7 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from compare import data_root
 
 
 @pytest.fixture(scope="session")

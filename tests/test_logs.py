@@ -8,8 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import diff, duckdb_result
-from conftest import data_root
+from compare import data_root, diff, duckdb_result
 from reelrank.operators import favorites as fav
 from reelrank.plans import picks, serving
 from reelrank.plans.reference_sql import reference_sql
