@@ -4,7 +4,10 @@
    Their TF-IDF vectors, weighted by the document frequencies of the whole
    corpus, get a randomised singular value decomposition: Spark tasks multiply
    their passages with a random basis, and the sums are made orthogonal again.
-2. **Search.**  Windows slide over every text in steps of 16 words, each wide
+   Passages are taken in groups no larger than the rank, so that each keeps a
+   direction of its own however many there are.
+2. **Search.**  Word for word copies are looked up by the passage's rarest
+   word, whatever surrounds them.  For changed ones, windows slide over every text in steps of 16 words, each wide
    enough that a passage stands whole in one of them.  Those near a passage
    by the cosine in the latent space are candidates.
 3. **Checks.**  The longest common subsequence of the words tells how much of
@@ -17,6 +20,7 @@ words and vectors are ever broadcast.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from functools import reduce
 
@@ -32,9 +36,10 @@ PASSAGE, STRIDE = 48, 16  # words
 LEAST_WORDS = 8  # shorter benchmark texts are everyday phrases
 ANSWER_WORDS = 5
 RANK, SPARE, ROUNDS = 256, 16, 2
-LEAST_COSINE = 0.5
+LEAST_COSINE = 0.35
 COPY, PARAPHRASE = 0.9, 0.6
 BLOCK_BYTES = 1 << 20
+PAIRS = 1 << 16  # windows and passages compared word by word at a time
 
 
 class Block:
@@ -59,6 +64,14 @@ class Block:
                 self.items += [i] * len(parts)
         self.terms = np.unique(np.concatenate(self.passages)) if self.passages else np.zeros(0, np.uint64)
 
+    def groups(self, size: int) -> Iterator[Block]:
+        """The block's passages in groups of at most ``size``."""
+        for at in range(0, len(self.passages), size):
+            group = copy.copy(self)
+            group.passages, group.items = self.passages[at : at + size], self.items[at : at + size]
+            group.terms = np.unique(np.concatenate(group.passages))
+            yield group
+
 
 def document_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
     """How many documents hold each of the ``terms``, and last how many there are."""
@@ -151,7 +164,7 @@ def stands_in(words: np.ndarray, phrase: np.ndarray) -> bool:
 
 
 class Search:
-    """What a task needs to search texts for one block of the benchmark."""
+    """What a task needs to search texts for one group of passages."""
 
     def __init__(self, block: Block, weights: np.ndarray, basis: np.ndarray):
         self.block = block
@@ -161,6 +174,14 @@ class Search:
         latent = np.stack([self.vectors[t].sum(axis=0) for t in terms])
         self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         self.steps = np.array([-(-(len(t) + STRIDE - 1) // STRIDE) for t in terms])
+        self.lengths = np.array([len(t) for t in terms])
+        self.begin, self.flat = np.cumsum(self.lengths) - self.lengths, np.concatenate(terms)
+        self.rarest = np.array([int(weights[t].argmax()) for t in terms])
+        key = self.flat[self.begin + self.rarest]
+        self.by_key = np.argsort(key, kind="stable")
+        self.key_ends = np.searchsorted(key[self.by_key], np.arange(len(block.terms) + 1))
+        self.holds = np.zeros((len(terms), len(block.terms) + 1), bool)  # the last column is for unknown words
+        self.holds[np.repeat(np.arange(len(terms)), self.lengths), self.flat] = True
         self.masks = []
         for t in terms:
             places: dict[int, int] = {}
@@ -168,8 +189,35 @@ class Search:
                 places[term] = places.get(term, 0) | 1 << i
             self.masks.append(places)
 
+    def copies(self, place: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``text, passage, first word`` of the passages that stand in a text
+        word for word."""
+        known = np.flatnonzero(place >= 0)
+        counts = np.diff(self.key_ends)[place[known]]
+        known, counts = known[counts > 0], counts[counts > 0]
+        ends = np.cumsum(counts)
+        at = 0
+        while at < len(known):
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + (1 << 20), "right")))
+            n = counts[at:to]
+            nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            passage = self.by_key[np.repeat(self.key_ends[place[known[at:to]]], n) + nth]
+            first = np.repeat(known[at:to], n) - self.rarest[passage]
+            text = np.searchsorted(bounds, np.repeat(known[at:to], n), "right") - 1
+            same = (first >= bounds[text]) & (first + self.lengths[passage] <= bounds[text + 1])
+            text, passage, first = text[same], passage[same], first[same]
+            for i in range(int(self.lengths.max())):
+                if not len(text):
+                    break
+                step = np.minimum(i, self.lengths[passage] - 1)
+                same = place[first + step] == self.flat[self.begin[passage] + step]
+                text, passage, first = text[same], passage[same], first[same]
+            yield from zip(text.tolist(), passage.tolist(), first.tolist())
+            at = to
+
     def candidates(self, place: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """``window, passage, cosine`` of the windows near a passage.
+        """``window, passage, cosine`` of the windows near a passage that hold
+        enough of its words.
 
         ``edges`` says where the steps of each window begin and end.  Each
         step's words are summed up once, and a passage is compared with
@@ -191,26 +239,36 @@ class Search:
                 passages = np.flatnonzero(self.steps == steps)
                 latent = sums[own[:, :steps]].sum(axis=1)
                 cosine = latent @ self.latent[passages].T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-                for w, p in zip(*np.nonzero(cosine >= LEAST_COSINE)):
-                    yield at + int(w), int(passages[p]), float(cosine[w, p])
-
-    def leaks(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, float, int]]:
-        """For each (text, item) found: best coverage, its cosine and first word."""
+                near, which = np.nonzero(cosine >= LEAST_COSINE)
+                for i in range(0, len(near), PAIRS):
+                    w, p = near[i : i + PAIRS], passages[which[i : i + PAIRS]]
+                    inside = part[w, 0][:, None] + np.arange(STRIDE * steps)
+                    terms = np.where(inside < part[w, steps][:, None], place[np.minimum(inside, len(place) - 1)], -1)
+                    enough = np.flatnonzero(self.holds[p[:, None], terms].sum(axis=1) >= PARAPHRASE * self.lengths[p])
+                    yield from zip((at + w[enough]).tolist(), p[enough].tolist(), cosine[w[enough], which[i + enough]].tolist())
+
+    def leaks(self, words: np.ndarray, bounds: np.ndarray, found: dict[tuple[int, int], tuple[float, float, int]]) -> None:
+        """Add to ``found``, for each (text, item): best coverage, its cosine
+        and first word."""
         counts = -(-np.diff(bounds) // STRIDE)  # a window begins at every step
         text = np.repeat(np.arange(len(counts)), counts)
         first = bounds[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
         edges = np.minimum(first[:, None] + STRIDE * np.arange(self.steps.max() + 1), bounds[text + 1][:, None])
-        place, found = self.table.places(words), {}
+        place = self.table.places(words)
+        for t, p, a in self.copies(place, bounds):
+            if found.get((t, self.block.items[p]), (0.0,))[0] < 1:
+                found[t, self.block.items[p]] = (1.0, 1.0, a - int(bounds[t]))
         for w, p, cosine in self.candidates(place, edges):
             a, b, t, item = int(edges[w, 0]), int(edges[w, self.steps[p]]), int(text[w]), self.block.items[p]
-            length = len(self.block.passages[p])
+            best, length = found.get((t, item), (0.0,))[0], len(self.block.passages[p])
+            if best >= 1:
+                continue
             covered = common_subsequence(self.masks[p], length, place[a:b].tolist()) / length
-            if covered < PARAPHRASE or (t, item) in found and found[t, item][0] >= covered:
+            if covered < PARAPHRASE or best >= covered:
                 continue
             near = words[max(int(bounds[t]), a - PASSAGE) : min(int(bounds[t + 1]), b + PASSAGE)]
             if covered >= COPY or stands_in(near, self.block.answers[item]):
                 found[t, item] = (covered, cosine, a - int(bounds[t]))
-        return found
 
 
 def _block_leaks(docs: DataFrame, rows: DataFrame) -> DataFrame | None:
@@ -222,20 +280,25 @@ def _block_leaks(docs: DataFrame, rows: DataFrame) -> DataFrame | None:
         return None
     counts = document_frequencies(docs, block.terms)
     weights = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.01
-    table = HashTable(block.terms)
-    passages = spark.createDataFrame(pa.table({"terms": pa.array([table.places(p).astype(np.int64) for p in block.passages], pa.list_(pa.int64()))}))
-    basis = latent_basis(passages, weights, min(RANK, len(block.passages)))
-    shared = spark.sparkContext.broadcast((block, weights, basis))
+    groups = []
+    for group in block.groups(RANK):
+        own = weights[np.searchsorted(block.terms, group.terms)]
+        passages = spark.createDataFrame(pa.table({"terms": pa.array([np.searchsorted(group.terms, p) for p in group.passages], pa.list_(pa.int64()))}))
+        groups.append((group, own, latent_basis(passages, own, len(group.passages)).astype(np.float32)))
+    shared = spark.sparkContext.broadcast(groups)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, search = WordHasher(PUNCTUATION), Search(*shared.value)
+        hasher, searches = WordHasher(PUNCTUATION), [Search(*group) for group in shared.value]
         for part, texts in text_slices(batches, "text"):
-            found = search.leaks(*hasher.by_text(texts))
+            words, bounds = hasher.by_text(texts)
+            found: dict[tuple[int, int], tuple[float, float, int]] = {}
+            for search in searches:
+                search.leaks(words, bounds, found)
             if found:
                 texts_at, items = (pa.array(x, pa.int64()) for x in zip(*found))
                 covered, cosine, at = zip(*found.values())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(texts_at), search.block.item_ids.take(items), pa.array(covered, pa.float64()), pa.array(cosine, pa.float64()), pa.array(at, pa.int64())],
+                    [part.column("doc_id").take(texts_at), searches[0].block.item_ids.take(items), pa.array(covered, pa.float64()), pa.array(cosine, pa.float64()), pa.array(at, pa.int64())],
                     ["doc_id", "item_id", "coverage", "cosine", "first_word"],
                 )
 
