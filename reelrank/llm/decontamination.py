@@ -21,6 +21,7 @@ words and vectors are ever broadcast.
 from __future__ import annotations
 
 import copy
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -33,13 +34,25 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from reelrank.llm.word_hashes import PUNCTUATION, HashTable, WordHasher, text_slices
 
 PASSAGE, STRIDE = 48, 16  # words
-LEAST_WORDS = 8  # shorter benchmark texts are everyday phrases
+LEAST_WORDS = 8  # shorter items count only word for word and with their answer
 ANSWER_WORDS = 5
 RANK, SPARE, ROUNDS = 256, 16, 2
 LEAST_COSINE = 0.35
 COPY, PARAPHRASE = 0.9, 0.6
 BLOCK_BYTES = 1 << 20
 PAIRS = 1 << 16  # windows and passages compared word by word at a time
+#: Punctuation of East Asian scripts, or (as a group) one character of a
+#: script that does not put spaces between words.
+UNSPACED = re.compile(
+    "[\u3000-\u3004\u3008-\u3020\u3030\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+    "|([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])"
+)
+
+
+def words_of(hasher: WordHasher, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """As ``hasher.by_text``, but every character of a script without spaces
+    is a word of its own."""
+    return hasher.by_text([t if t.isascii() else UNSPACED.sub(r" \1 ", t.decode("utf-8", "surrogateescape")).encode("utf-8", "surrogateescape") for t in texts])
 
 
 class Block:
@@ -49,16 +62,16 @@ class Block:
         hasher = WordHasher(PUNCTUATION)
         rows = rows.combine_chunks()
         self.item_ids = pa.concat_arrays(rows.column("item_id").chunks)
-        words, bounds = hasher.by_text([(t or "").encode() for t in rows.column("text").to_pylist()])
+        words, bounds = words_of(hasher, [(t or "").encode() for t in rows.column("text").to_pylist()])
         given = "answer" in rows.column_names
-        answers, ends = hasher.by_text([(t or "").encode() for t in rows.column("answer").to_pylist()]) if given else (words, bounds)
+        answers, ends = words_of(hasher, [(t or "").encode() for t in rows.column("answer").to_pylist()]) if given else (words, bounds)
         self.passages: list[np.ndarray] = []
         self.items: list[int] = []
         self.answers: list[np.ndarray] = []
         for i in range(rows.num_rows):
             own = words[bounds[i] : bounds[i + 1]]
             self.answers.append(answers[ends[i] : ends[i + 1]] if given else own[-ANSWER_WORDS:])
-            if len(own) >= LEAST_WORDS:
+            if len(own):
                 parts = np.array_split(own, -(-len(own) // PASSAGE))
                 self.passages += parts
                 self.items += [i] * len(parts)
@@ -81,7 +94,7 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
         hasher, table = WordHasher(PUNCTUATION), HashTable(shared.value)
         total = np.zeros(len(shared.value) + 1, np.int64)
         for _, texts in text_slices(batches, "text"):
-            words, bounds = hasher.by_text(texts)
+            words, bounds = words_of(hasher, texts)
             place = table.places(words)
             step = max(1, (1 << 24) // len(total))
             for at in range(0, len(texts), step):
@@ -173,8 +186,8 @@ class Search:
         terms = [self.table.places(p) for p in block.passages]
         latent = np.stack([self.vectors[t].sum(axis=0) for t in terms])
         self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        self.steps = np.array([-(-(len(t) + STRIDE - 1) // STRIDE) for t in terms])
         self.lengths = np.array([len(t) for t in terms])
+        self.steps = np.where(self.lengths < LEAST_WORDS, 0, -(-(self.lengths + STRIDE - 1) // STRIDE))  # none for short items
         self.begin, self.flat = np.cumsum(self.lengths) - self.lengths, np.concatenate(terms)
         self.rarest = np.array([int(weights[t].argmax()) for t in terms])
         key = self.flat[self.begin + self.rarest]
@@ -235,7 +248,7 @@ class Search:
                 inside = known[a[held[0]] : b[held[-1]]]
                 sums[held] = np.add.reduceat(self.vectors[place[inside]], a[held] - a[held[0]])
             own = np.where(part[:, :-1] < part[:, 1:], own.reshape(part[:, 1:].shape), len(starts))  # steps after the text's end are empty
-            for steps in np.unique(self.steps):
+            for steps in np.unique(self.steps[self.steps > 0]):
                 passages = np.flatnonzero(self.steps == steps)
                 latent = sums[own[:, :steps]].sum(axis=1)
                 cosine = latent @ self.latent[passages].T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
@@ -250,14 +263,20 @@ class Search:
     def leaks(self, words: np.ndarray, bounds: np.ndarray, found: dict[tuple[int, int], tuple[float, float, int]]) -> None:
         """Add to ``found``, for each (text, item): best coverage, its cosine
         and first word."""
+        place = self.table.places(words)
+        for t, p, a in self.copies(place, bounds):
+            item, b = self.block.items[p], a + int(self.lengths[p])
+            if found.get((t, item), (0.0,))[0] >= 1:
+                continue
+            near, answer = words[max(int(bounds[t]), a - PASSAGE) : min(int(bounds[t + 1]), b + PASSAGE)], self.block.answers[item]
+            if b - a >= LEAST_WORDS or not len(answer) or stands_in(near, answer):
+                found[t, item] = (1.0, 1.0, a - int(bounds[t]))
+        if not self.steps.any():
+            return
         counts = -(-np.diff(bounds) // STRIDE)  # a window begins at every step
         text = np.repeat(np.arange(len(counts)), counts)
         first = bounds[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
         edges = np.minimum(first[:, None] + STRIDE * np.arange(self.steps.max() + 1), bounds[text + 1][:, None])
-        place = self.table.places(words)
-        for t, p, a in self.copies(place, bounds):
-            if found.get((t, self.block.items[p]), (0.0,))[0] < 1:
-                found[t, self.block.items[p]] = (1.0, 1.0, a - int(bounds[t]))
         for w, p, cosine in self.candidates(place, edges):
             a, b, t, item = int(edges[w, 0]), int(edges[w, self.steps[p]]), int(text[w]), self.block.items[p]
             best, length = found.get((t, item), (0.0,))[0], len(self.block.passages[p])
@@ -290,7 +309,7 @@ def _block_leaks(docs: DataFrame, rows: DataFrame) -> DataFrame | None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, searches = WordHasher(PUNCTUATION), [Search(*group) for group in shared.value]
         for part, texts in text_slices(batches, "text"):
-            words, bounds = hasher.by_text(texts)
+            words, bounds = words_of(hasher, texts)
             found: dict[tuple[int, int], tuple[float, float, int]] = {}
             for search in searches:
                 search.leaks(words, bounds, found)
@@ -314,9 +333,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``item_id`` and ``text`` and, if it has one, the ``answer``; without it
     the last five words of an item are its answer.  ``coverage`` is the part
     of the passage that stands in the text in order, ``first_word`` where the
-    best window begins.  Case does not matter.  A null or empty text holds nothing, and benchmark
-    texts of fewer than eight words are never found.  Repeated items are each
-    found; empty tables give an empty result.
+    best window begins.  Case does not matter.  In scripts without spaces every
+    character is a word.  An item of fewer than eight words is found only word
+    for word, and with its answer close by if it has one.  A null or empty text
+    holds nothing.  Repeated items are each found; empty tables give an empty
+    result.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lower("text").alias("text"))
     benchmark = benchmark.select("item_id", *(F.lower(c).alias(c) for c in ("text", "answer") if c in benchmark.columns))
