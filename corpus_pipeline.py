@@ -28,8 +28,12 @@ from reelrank.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language is undetermined: those without letters."""
-    found = identify_language(docs, learn_profiles(training_sample(docs)))
+    """Drop documents whose language is undetermined: those without letters.
+    Without labelled documents to learn from, all that have letters stay."""
+    profiles = stored(learn_profiles(training_sample(docs)), "profiles")
+    if profiles.isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, profiles)
     return docs.join(found.where(F.col("lang_pred") == UNDETERMINED).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -28,3 +28,9 @@ def test_stages_keep_what_they_should(spark, scratch_dir):
     assert dropped == [{3, 4}, {6}, {7}, {8}]
     tokens = {r.doc_id: r.text for r in corpus_pipeline.run(spark, scratch_dir).collect()}
     assert tokens == {i: texts[i] for i in left[-1]}
+
+
+def test_documents_without_labels_stay(spark, scratch_dir):
+    docs = documents(spark, ["some text", "123 456", None, "", "été", "你好"], 0).selectExpr("doc_id", "text", "cast(null as string) lang")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch_dir)
+    assert {r.doc_id for r in kept.collect()} == {0, 4, 5}
