@@ -19,6 +19,10 @@ PIECE_CHARS = 100_000
 #: Before white space that follows a non-space character the pattern always
 #: splits, and a piece that starts there splits as it would in the whole text.
 SAFE_BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
+#: White space as the split pattern's engine knows it, which overflows its stack
+#: on runs of about a million characters.
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = re.compile(f"(?<!{SPACE}){SPACE}{{{PIECE_CHARS},}}")
 
 
 def read_ranks(path: str) -> bytes:
@@ -54,8 +58,18 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode(encoder, text: str, kind: str = "<u4", size: int = PIECE_CHARS) -> bytes:
-    """The token ids of ``text`` as packed little-endian integers."""
-    return b"".join(np.array(encoder.encode_ordinary(p), kind).tobytes() for p in pieces(text, size))
+    """The token ids of ``text`` as packed little-endian integers.
+
+    Very long white space is merged without the split pattern, by its rule:
+    the last character before other text belongs to what follows."""
+    packed, at = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= PIECE_CHARS else ():
+        end = run.end() - (run.end() < len(text))
+        packed += [np.array(encoder.encode_ordinary(p), kind).tobytes() for p in pieces(text[at : run.start()], size)]
+        packed.append(np.array(encoder._encode_single_piece(text[run.start() : end]), kind).tobytes())
+        at = end
+    packed += [np.array(encoder.encode_ordinary(p), kind).tobytes() for p in pieces(text[at:], size)]
+    return b"".join(packed)
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, kind: str = "<u4") -> DataFrame:

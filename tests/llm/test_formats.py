@@ -87,6 +87,16 @@ def test_pieces_encode_like_whole_texts(ranks):
             assert "".join(byte_bpe.pieces(text, size)) == text
 
 
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_long_white_space(ranks, space):
+    encoder = byte_bpe.encoding(ranks)
+    for n in (100_000, 150_001):
+        for text in (space * n, f"a{space * n}b c", f"{space * n}\tb{space * n}"):
+            assert byte_bpe.encode(encoder, text) == np.array(encoder.encode_ordinary(text), "<u4").tobytes()
+    text = f"a{space * 2_000_000}b"
+    assert encoder.decode(np.frombuffer(byte_bpe.encode(encoder, text), "<u4").tolist()) == text
+
+
 def test_tokens_decode_to_the_text(spark, ranks):
     texts = odd_texts() + long_texts() + ["<|endoftext|>"]
     encoder = byte_bpe.encoding(ranks)
