@@ -18,10 +18,15 @@ through signatures and then verified on whole sets:
    combinations agree.
 3. **Candidates.**  Documents with equal signatures are compared by 256-bit
    sketches that go along.  Only a spanning forest of the candidates leaves
-   the task, never all pairs.
+   the task, never all pairs.  Where many documents share a signature, those
+   of one batch with nearly equal sketches send one of them, with a radius
+   that covers the others, so no candidate is lost.
 4. **Verification.**  The connected groups of candidates are compared set by
    set, in tiles of bounded size, and again only a spanning forest of the
-   links is returned.
+   links is returned.  In a group of many tiles, each tile is first compared
+   with itself and a few members that all tiles see.  Documents which that
+   links need no comparison with each other; only the rest is compared with
+   the whole group.
 
 Equal sets count once up to the last step, so thousands of exact copies cost
 no more than one.  The sketch test rejects a true link with a probability
@@ -35,6 +40,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +52,8 @@ FREQUENT_SHARE = 1 / 4000
 UNIT_TOKENS = 1 << 22
 TILE_DOCS, TILE_TOKENS = 1024, 1 << 21
 BINS = 256
+CROWD = 16  # documents of a batch with one signature from which on they are covered
+HUBS = 16
 
 
 def sketches(flat: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -96,6 +104,35 @@ def set_signatures(own: np.ndarray, frequent: np.ndarray, percent: int) -> np.nd
     return np.unique(np.concatenate(found))
 
 
+def covered(owner: np.ndarray, found: np.ndarray, sizes: np.ndarray, marks: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Let one document speak for those with the same signature and nearly
+    equal sketches.
+
+    Gives the rows that stay, the radius and largest size that each stands
+    for, and the links (as pairs of owners) between it and the others.  If a
+    covered document has a candidate anywhere, the sketches of the two that
+    speak for them differ by no more than the limit and both radii."""
+    order = np.argsort(found, kind="stable")
+    starts = np.flatnonzero(np.concatenate([[True], found[order][1:] != found[order][:-1]]))
+    lengths = np.diff(np.append(starts, len(order)))
+    radius, largest, stays = np.zeros(len(owner), np.int64), sizes[owner], np.ones(len(owner), bool)
+    links = [np.zeros((0, 2), np.int64)]
+    for s, m in zip(starts[lengths >= CROWD], lengths[lengths >= CROWD]):
+        left = order[s : s + m]
+        for _ in range(HUBS):
+            if len(left) < CROWD:
+                break
+            hub, n = left[0], sizes[owner[left]]
+            apart = np.bitwise_count(marks[owner[left]] ^ marks[owner[hub]]).sum(axis=1)
+            near = apart <= sketch_limit(n + n[0], percent) / 4
+            radius[hub], largest[hub] = apart[near].max(), n[near].max()
+            others = left[near][1:]
+            stays[others] = False
+            links.append(np.stack([np.full(len(others), owner[hub]), owner[others]], axis=1))
+            left = left[~near]
+    return np.flatnonzero(stays), radius, largest, np.unique(np.concatenate(links), axis=0)
+
+
 def _survey(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, unit, docs, held = WordHasher(), [], 0, 0
@@ -146,23 +183,29 @@ def _signatures(k: int, percent: int, frequent):
             if not rows:
                 continue
             found = [set_signatures(flat[begin[i] : begin[i + 1]], often[begin[i] : begin[i + 1]], percent) for i in rows]
-            owner = np.repeat(rows, [len(x) for x in found])
+            owner, found = np.repeat(rows, [len(x) for x in found]), np.concatenate(found)
+            names = ["signature", "doc_id", "other", "n", "radius", "s0", "s1", "s2", "s3"]
+            stays, radius, largest, links = covered(owner, found, np.diff(begin), marks, percent)
+            own = owner[stays]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)), pa.array(ids[owner]), pa.array(np.diff(begin)[owner]), *(pa.array(marks[owner, j].view(np.int64)) for j in range(4))],
-                ["signature", "doc_id", "n", "s0", "s1", "s2", "s3"],
+                [pa.array(found[stays].view(np.int64)), pa.array(ids[own]), pa.nulls(len(own), pa.int64()), pa.array(largest[stays]), pa.array(radius[stays]), *(pa.array(marks[own, j].view(np.int64)) for j in range(4))], names
             )
+            if len(links):  # these are links already and travel under a key of their own
+                a, b = ids[links[:, 0]], ids[links[:, 1]]
+                none = pa.array(np.zeros(len(links), np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(mixed(b.view(np.uint64)).view(np.int64)), pa.array(a), pa.array(b), *[none] * 6], names)
 
     return run
 
 
-def _alike(sizes: np.ndarray, marks: np.ndarray, percent: int) -> np.ndarray:
+def _alike(sizes: np.ndarray, radius: np.ndarray, marks: np.ndarray, percent: int) -> np.ndarray:
     """For documents with one signature, the first document of each one's group of candidates."""
     left, right = [], []
     for i in range(0, len(sizes), 2048):
         for j in range(0, i + 1, 2048):
             a, b = slice(i, i + 2048), slice(j, j + 2048)
             apart = sum(np.bitwise_count(marks[a, None, w] ^ marks[None, b, w]).astype(np.int16) for w in range(4))
-            x, y = np.nonzero(apart <= sketch_limit(sizes[a, None] + sizes[None, b], percent))
+            x, y = np.nonzero(apart <= sketch_limit(sizes[a, None] + sizes[None, b], percent) + radius[a, None] + radius[None, b])
             place = np.concatenate([np.arange(i, i + 2048), np.arange(j, j + 2048)])
             label = smallest_reachable(4096, x, y + 2048)
             own = np.flatnonzero(label != np.arange(4096))
@@ -176,20 +219,23 @@ def _candidates(percent: int):
         rest = None
 
         def links(table: pa.Table) -> pa.RecordBatch:
-            signature, ids, n, *marks = (table.column(c).to_numpy() for c in table.column_names)
+            given = table.filter(pc.is_valid(table.column("other")))
+            table = table.filter(pc.is_null(table.column("other"))).drop_columns(["other"])
+            signature, ids, n, radius, *marks = (table.column(c).to_numpy() for c in table.column_names)
             marks = np.stack(marks, axis=1).view(np.uint64)
-            starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
+            starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]])[: len(signature)])
             lengths = np.diff(np.append(starts, len(signature)))
             two = starts[lengths == 2]
             apart = np.bitwise_count(marks[two] ^ marks[two + 1]).sum(axis=1)
-            two = two[apart <= sketch_limit(n[two] + n[two + 1], percent)]
+            two = two[apart <= sketch_limit(n[two] + n[two + 1], percent) + radius[two] + radius[two + 1]]
             a, b = [two], [two + 1]
             for s, m in zip(starts[lengths > 2], lengths[lengths > 2]):
-                label = _alike(n[s : s + m], marks[s : s + m], percent)
+                label = _alike(n[s : s + m], radius[s : s + m], marks[s : s + m], percent)
                 own = np.flatnonzero(label != np.arange(m))
                 a.append(s + label[own])
                 b.append(s + own)
-            pairs = np.unique(np.stack([ids[np.concatenate(a)], ids[np.concatenate(b)]], axis=1), axis=0)
+            pairs = np.stack([ids[np.concatenate(a)], ids[np.concatenate(b)]], axis=1)
+            pairs = np.unique(np.concatenate([pairs, np.stack([given.column(c).to_numpy() for c in ("doc_id", "other")], axis=1)]), axis=0)
             return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(pairs[:, i])) for i in (0, 1)], ["a", "b"])
 
         for batch in batches:
@@ -253,6 +299,20 @@ def _verified(k: int, percent: int):
     return run
 
 
+def _open_tiles(large: DataFrame, components: DataFrame) -> DataFrame:
+    """Tiles in which all members of a group meet those outside its largest component."""
+    part = large.join(components.toDF("doc_id", "part"), "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
+    main = part.groupBy("candidate_group", "part").count().groupBy("candidate_group").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
+    part = part.join(main, "candidate_group").withColumn("open", F.col("part") != F.col("main"))
+    count = lambda rows: F.ceil(F.greatest(F.count_if(rows) / TILE_DOCS, F.sum(F.when(rows, F.col("n_shingles")).otherwise(0)) / TILE_TOKENS)).cast("int")
+    tiles = part.groupBy("candidate_group").agg(count(F.col("open")).alias("open_tiles"), count(~F.col("open")).alias("main_tiles")).where("open_tiles > 0")
+    placed = part.drop("tile").join(tiles, "candidate_group")
+    tile = F.expr("cast(if(open, pmod(xxhash64(doc_id), open_tiles), open_tiles + pmod(xxhash64(doc_id), main_tiles)) as int)")
+    last = F.when(F.col("open"), F.col("open_tiles") + F.col("main_tiles")).otherwise(F.col("open_tiles")) - 1
+    placed = placed.withColumn("tile", tile).withColumn("with", F.explode(F.sequence(F.lit(0), last)))
+    return placed.withColumn("tile_a", F.least("tile", "with")).withColumn("tile_b", F.greatest("tile", "with"))
+
+
 def ngram_jaccard_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -273,20 +333,31 @@ def ngram_jaccard_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> Data
 
     same = ["n_shingles", "set_a", "set_b"]
     leaders = stored(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("leader")), "distinct-sets")
-    rows = docs.mapInArrow(_signatures(k, percent, frequent), "signature bigint, doc_id bigint, n bigint, s0 bigint, s1 bigint, s2 bigint, s3 bigint")
+    rows = docs.mapInArrow(_signatures(k, percent, frequent), "signature bigint, doc_id bigint, other bigint, n bigint, radius bigint, s0 bigint, s1 bigint, s2 bigint, s3 bigint")
     pairs = rows.repartition("signature").sortWithinPartitions("signature").mapInArrow(_candidates(percent), "a bigint, b bigint")
     groups = connected_components(pairs).toDF("leader", "candidate_group").join(leaders.select("leader", "n_shingles"), "leader")
 
     size = groups.groupBy("candidate_group").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("tokens")).where("docs > 1")
     tiles = F.ceil(F.greatest(F.col("docs") / TILE_DOCS, F.col("tokens") / TILE_TOKENS)).cast("int")
     placed = groups.join(size.select("candidate_group", tiles.alias("tiles")), "candidate_group").withColumn("tile", F.expr("cast(pmod(xxhash64(leader), tiles) as int)"))
-    # every two tiles of a group meet once; nearly all groups are one tile
-    meets = F.when(F.col("tiles") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("tiles") - 1))
-    placed = placed.select(F.col("leader").alias("doc_id"), "candidate_group", "tile", F.explode(meets).alias("with"))
-    placed = placed.select("doc_id", "candidate_group", F.least("tile", "with").alias("tile_a"), F.greatest("tile", "with").alias("tile_b"))
+    placed = stored(placed.select(F.col("leader").alias("doc_id"), "candidate_group", "n_shingles", "tiles", "tile"), "tiles")
     key = ["candidate_group", "tile_a", "tile_b"]
-    checked = docs.join(placed, "doc_id").repartition(*key).sortWithinPartitions(*key).mapInArrow(_verified(k, percent), "a bigint, b bigint")
-    components = connected_components(checked).toDF("leader", "component_id")
+
+    def compared(tiles: DataFrame) -> DataFrame:
+        return docs.join(tiles.select("doc_id", *key), "doc_id").repartition(*key).sortWithinPartitions(*key).mapInArrow(_verified(k, percent), "a bigint, b bigint")
+
+    # nearly all groups are one tile; in others every tile also sees the hubs
+    large = placed.where("tiles > 1")
+    mixed_id = F.xxhash64("doc_id", F.lit(1))
+    hubs = large.groupBy("candidate_group", F.pmod(mixed_id, F.lit(HUBS))).agg(F.min_by("doc_id", mixed_id).alias("doc_id")).select("doc_id", F.lit(True).alias("hub"))
+    meets = F.when(F.col("hub"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array("tile"))
+    first = placed.join(hubs, "doc_id", "left").withColumn("tile_a", F.explode(meets)).withColumn("tile_b", F.col("tile_a"))
+    checked = stored(compared(first), "first-links")
+    components = connected_components(checked)
+    if not large.isEmpty():
+        checked = checked.union(compared(_open_tiles(large, components)))
+        components = connected_components(checked)
+    components = components.toDF("leader", "component_id")
 
     member = sets.join(leaders.join(components, "leader", "left"), same, "left")
     return member.select("doc_id", "n_shingles", F.coalesce("component_id", "leader", "doc_id").alias("component_id"))

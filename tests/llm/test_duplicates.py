@@ -5,14 +5,18 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from reelrank.llm import ngram_join
 from reelrank.llm.components import connected_components, smallest_reachable
 from reelrank.llm.exact_dedup import RadixTrie, exact_duplicates
 from reelrank.llm.ngram_join import ngram_jaccard_groups
-from texts import by_id, changed, documents, odd_texts, prose
+from texts import by_id, changed, documents, odd_texts, prose, word
 
 
 def shingles(text: str | None, k: int) -> set[tuple[str, ...]]:
@@ -62,6 +66,26 @@ def test_near_duplicates_match_brute_force(spark, k, percent):
     assert [found[i - 3]["component_id"] + 3 for i in range(len(texts))] == expected
 
 
+def test_groups_of_many_tiles_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TILE_DOCS", 8)
+    rng = random.Random(5)
+    page = prose(rng, 150)
+    texts = near_copies(5) + [changed(rng, page, rng.choice([1, 2, 3, 5])) for _ in range(150)]
+    found = by_id(ngram_jaccard_groups(documents(spark, texts), 5, 80))
+    assert [found[i - 3]["component_id"] + 3 for i in range(len(texts))] == groups(texts, 5, 80)
+
+
+def test_one_of_many_near_copies_speaks_for_all():
+    rng = random.Random(7)
+    page = prose(rng, 300)
+    texts = [f"{word(rng)} {word(rng)} {page}" for _ in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": texts})
+    run = ngram_join._signatures(5, 80, SimpleNamespace(value=np.zeros(0, np.uint64)))
+    rows = pa.concat_tables(pa.Table.from_batches([b]) for b in run(iter([batch])))
+    assert max(Counter(rows.column("signature").to_pylist()).values()) <= 16
+    assert {*rows.column("doc_id").to_pylist(), *rows.column("other").to_pylist()} >= set(range(1000))
+
+
 def test_duplicates_of_empty_table(spark):
     none = documents(spark, ["a"]).limit(0)
     assert ngram_jaccard_groups(none).count() == 0
