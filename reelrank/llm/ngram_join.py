@@ -45,12 +45,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components, smallest_reachable
+from reelrank.llm.set_links import links_on_whole_sets
 from reelrank.llm.word_hashes import HashTable, WordHasher, mixed, shingle_sets, text_slices
 from reelrank.sources.snapshots import stored
 
 FREQUENT_SHARE = 1 / 4000
 UNIT_TOKENS = 1 << 22
-TILE_DOCS, TILE_TOKENS = 1024, 1 << 21
 BINS = 256
 CROWD = 16  # documents of a batch with one signature from which on they are covered
 HUBS = 16
@@ -253,66 +253,6 @@ def _candidates(percent: int):
     return run
 
 
-def linked(flat: np.ndarray, begin: np.ndarray, percent: int) -> np.ndarray:
-    """For sets laid end to end, the first set that links from each one reach."""
-    n, sizes = len(begin) - 1, np.diff(begin)
-    values, place, counts = np.unique(flat, return_inverse=True, return_counts=True)
-    shared = counts[place] > 1
-    number = np.cumsum(counts > 1) - 1
-    owner, place = np.repeat(np.arange(n), sizes)[shared], number[place[shared]]
-    common = np.zeros((n, n), np.float32)
-    order = np.argsort(place, kind="stable")
-    owner, place = owner[order], place[order]
-    width = max(256, (1 << 23) // max(n, 1))
-    for at in range(0, int(place[-1]) + 1 if len(place) else 0, width):
-        a, b = np.searchsorted(place, [at, at + width])
-        has = np.zeros((n, width), np.float32)
-        has[owner[a:b], place[a:b] - at] = 1
-        common += has @ has.T
-    x, y = np.nonzero((100 + percent) * common >= percent * (sizes[:, None] + sizes[None, :]))
-    return smallest_reachable(n, x, y)
-
-
-def _verified(k: int, percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, key, ids, sets = WordHasher(), None, [], []
-
-        def links() -> pa.RecordBatch:
-            label = linked(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]), percent)
-            own = np.flatnonzero(label != np.arange(len(label)))
-            known = np.array(ids, np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(known[label[own]]), pa.array(known[own])], ["a", "b"])
-
-        for part, texts in text_slices(batches, "text"):
-            flat, begin = shingle_sets(hasher, texts, k)
-            keys = zip(*(part.column(c).to_pylist() for c in ("candidate_group", "tile_a", "tile_b", "doc_id")))
-            for i, (*this, doc_id) in enumerate(keys):
-                if this != key:
-                    if len(ids) > 1:
-                        yield links()
-                    key, ids, sets = this, [], []
-                ids.append(doc_id)
-                sets.append(flat[begin[i] : begin[i + 1]].copy())
-        if len(ids) > 1:
-            yield links()
-
-    return run
-
-
-def _open_tiles(large: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles in which all members of a group meet those outside its largest component."""
-    part = large.join(components.toDF("doc_id", "part"), "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
-    main = part.groupBy("candidate_group", "part").count().groupBy("candidate_group").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
-    part = part.join(main, "candidate_group").withColumn("open", F.col("part") != F.col("main"))
-    count = lambda rows: F.ceil(F.greatest(F.count_if(rows) / TILE_DOCS, F.sum(F.when(rows, F.col("n_shingles")).otherwise(0)) / TILE_TOKENS)).cast("int")
-    tiles = part.groupBy("candidate_group").agg(count(F.col("open")).alias("open_tiles"), count(~F.col("open")).alias("main_tiles")).where("open_tiles > 0")
-    placed = part.drop("tile").join(tiles, "candidate_group")
-    tile = F.expr("cast(if(open, pmod(xxhash64(doc_id), open_tiles), open_tiles + pmod(xxhash64(doc_id), main_tiles)) as int)")
-    last = F.when(F.col("open"), F.col("open_tiles") + F.col("main_tiles")).otherwise(F.col("open_tiles")) - 1
-    placed = placed.withColumn("tile", tile).withColumn("with", F.explode(F.sequence(F.lit(0), last)))
-    return placed.withColumn("tile_a", F.least("tile", "with")).withColumn("tile_b", F.greatest("tile", "with"))
-
-
 def ngram_jaccard_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -337,27 +277,8 @@ def ngram_jaccard_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> Data
     pairs = rows.repartition("signature").sortWithinPartitions("signature").mapInArrow(_candidates(percent), "a bigint, b bigint")
     groups = connected_components(pairs).toDF("leader", "candidate_group").join(leaders.select("leader", "n_shingles"), "leader")
 
-    size = groups.groupBy("candidate_group").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("tokens")).where("docs > 1")
-    tiles = F.ceil(F.greatest(F.col("docs") / TILE_DOCS, F.col("tokens") / TILE_TOKENS)).cast("int")
-    placed = groups.join(size.select("candidate_group", tiles.alias("tiles")), "candidate_group").withColumn("tile", F.expr("cast(pmod(xxhash64(leader), tiles) as int)"))
-    placed = stored(placed.select(F.col("leader").alias("doc_id"), "candidate_group", "n_shingles", "tiles", "tile"), "tiles")
-    key = ["candidate_group", "tile_a", "tile_b"]
-
-    def compared(tiles: DataFrame) -> DataFrame:
-        return docs.join(tiles.select("doc_id", *key), "doc_id").repartition(*key).sortWithinPartitions(*key).mapInArrow(_verified(k, percent), "a bigint, b bigint")
-
-    # nearly all groups are one tile; in others every tile also sees the hubs
-    large = placed.where("tiles > 1")
-    mixed_id = F.xxhash64("doc_id", F.lit(1))
-    hubs = large.groupBy("candidate_group", F.pmod(mixed_id, F.lit(HUBS))).agg(F.min_by("doc_id", mixed_id).alias("doc_id")).select("doc_id", F.lit(True).alias("hub"))
-    meets = F.when(F.col("hub"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array("tile"))
-    first = placed.join(hubs, "doc_id", "left").withColumn("tile_a", F.explode(meets)).withColumn("tile_b", F.col("tile_a"))
-    checked = stored(compared(first), "first-links")
-    components = connected_components(checked)
-    if not large.isEmpty():
-        checked = checked.union(compared(_open_tiles(large, components)))
-        components = connected_components(checked)
-    components = components.toDF("leader", "component_id")
+    components = links_on_whole_sets(docs, groups.withColumnRenamed("leader", "doc_id"), k, percent).toDF("leader", "component_id")
+    frequent.unpersist()
 
     member = sets.join(leaders.join(components, "leader", "left"), same, "left")
     return member.select("doc_id", "n_shingles", F.coalesce("component_id", "leader", "doc_id").alias("component_id"))

@@ -7,6 +7,8 @@ as digests, so runs can be compared without storing them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,12 @@ from reelrank.llm.decontamination import benchmark_leaks
 from reelrank.llm.exact_dedup import exact_duplicates
 from reelrank.llm.language_id import identify_language, learn_profiles, training_sample
 from reelrank.llm.license_scan import license_summary
+from reelrank.llm.minhash_join import minhash_groups
 from reelrank.llm.ngram_join import ngram_jaccard_groups
 from reelrank.llm.secret_scan import secret_summary
+from reelrank.llm.token_alignment import align_tokens, link_strengths
 from reelrank.llm.warc import read_archives, write_archives
+from reelrank.sources.snapshots import stored
 from reelrank.sources.tables import fresh_dir, read_table
 
 LEAST_REVISIT_BYTES = 0
@@ -74,3 +79,17 @@ def tokenized_documents(spark: SparkSession, data_dir: str, rank_file: str | Non
 def licenses_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in each document."""
     return license_summary(read_table(spark, data_dir, "documents"))
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 5-word shingles agree to 85%, and which document of each stays."""
+    return minhash_groups(read_table(spark, data_dir, "documents"), k=5, percent=85)
+
+
+def aligned_documents(spark: SparkSession, data_dir: str, rank_file: str | None = None, piece_file: str | None = None) -> DataFrame:
+    """Align the tokens of a byte-level and a SentencePiece vocabulary in every document."""
+    pieces = read_ranks(piece_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), read_ranks(rank_file or default_rank_file()), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"), "aligned")
+    return aligned.drop("pairs", "times").join(link_strengths(aligned), "doc_id")

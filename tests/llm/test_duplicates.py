@@ -12,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelrank.llm import ngram_join
+from reelrank.llm import minhash_join, ngram_join, set_links
 from reelrank.llm.components import connected_components, smallest_reachable
 from reelrank.llm.exact_dedup import RadixTrie, exact_duplicates
+from reelrank.llm.minhash_join import minhash_groups
 from reelrank.llm.ngram_join import ngram_jaccard_groups
 from texts import by_id, changed, documents, odd_texts, prose, word
 
@@ -67,7 +68,7 @@ def test_near_duplicates_match_brute_force(spark, k, percent):
 
 
 def test_groups_of_many_tiles_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(ngram_join, "TILE_DOCS", 8)
+    monkeypatch.setattr(set_links, "TILE_DOCS", 8)
     rng = random.Random(5)
     page = prose(rng, 150)
     texts = near_copies(5) + [changed(rng, page, rng.choice([1, 2, 3, 5])) for _ in range(150)]
@@ -75,6 +76,29 @@ def test_groups_of_many_tiles_match_brute_force(spark, monkeypatch):
     assert [found[i - 3]["component_id"] + 3 for i in range(len(texts))] == groups(texts, 5, 80)
 
 
+@pytest.mark.parametrize("k, percent, tile_docs", [(5, 85, 1024), (3, 80, 8)])
+def test_minhash_groups_match_brute_force(spark, monkeypatch, k, percent, tile_docs):
+    monkeypatch.setattr(set_links, "TILE_DOCS", tile_docs)
+    rng = random.Random(k)
+    page = prose(rng, 150)
+    texts = near_copies(k + 10) + [changed(rng, page, rng.choice([1, 2, 3, 5, 20])) for _ in range(100)]
+    found = by_id(minhash_groups(documents(spark, texts), k, percent))
+    expected = groups(texts, k, percent)
+    assert [found[i - 3] for i in range(len(texts))] == [
+        {"doc_id": i - 3, "n_shingles": len(shingles(t, k)), "component_id": expected[i] - 3, "kept": expected[i] == i} for i, t in enumerate(texts)
+    ]
+
+
+def test_collisions_estimate_similarity():
+    rng = np.random.default_rng(1)
+    common = rng.integers(0, 1 << 63, 900, dtype=np.uint64)
+    own = rng.integers(0, 1 << 63, (2, 50), dtype=np.uint64)
+    flat = np.concatenate([common, own[0], common, own[1]])
+    mins = minhash_join.min_hashes(flat, np.array([0, 950]))
+    assert abs((mins[0] == mins[1]).mean() - 0.9) < 0.08
+    assert 200 < minhash_join.least_matches(0.85) < 236
+
+
 def test_one_of_many_near_copies_speaks_for_all():
     rng = random.Random(7)
     page = prose(rng, 300)
@@ -89,6 +113,7 @@ def test_one_of_many_near_copies_speaks_for_all():
 def test_duplicates_of_empty_table(spark):
     none = documents(spark, ["a"]).limit(0)
     assert ngram_jaccard_groups(none).count() == 0
+    assert minhash_groups(none).count() == 0
     assert exact_duplicates(none).count() == 0
 
 
