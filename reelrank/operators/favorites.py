@@ -16,6 +16,8 @@ cut each history into seq chunks (see :func:`_kills_around`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,17 +100,47 @@ def _kills_around(rows: DataFrame, parts: list[str], is_kill: Column, prefix: st
     )
 
 
+def _earliest_later_kill(rows: DataFrame, parts: list[str], is_kill: Column, out: str) -> DataFrame:
+    """Add ``out``: the earliest event time among the kills of a larger seq in
+    each row's group ``parts``.  Histories are cut into seq chunks as in
+    :func:`_kills_around`."""
+    r = rows.withColumn("_chunk", F.floor(F.col("seq") / F.lit(SEQ_CHUNK))).withColumn("_kill", F.when(is_kill, F.col("event_time")))
+    inner = [*parts, "_chunk"]
+    later = lambda keys, order: Window.partitionBy(*keys).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = r.groupBy(*inner).agg(F.min("_kill").alias("_first")).select(*inner, F.min("_first").over(later(parts, "_chunk")).alias("_after"))
+    r = r.withColumn("_own", F.min("_kill").over(later(inner, "seq")))
+    return r.join(chunks, inner).select(*rows.columns, F.least("_own", "_after").alias(out))
+
+
 def favorite_episodes(edits: DataFrame) -> DataFrame:
-    """Spans of time during which a pair is in a user's list.
+    """Spans of event time during which a pair is in a user's list.
 
-    Returns ``user_id, item_id, added_seq, valid_from, valid_to``: the pair is
-    a favorite at instant ``t`` exactly when ``valid_from <= t < valid_to``
-    for one of its episodes (``valid_to`` null means still open).  Relies on
-    seq and event_time rising together for each user.
+    Returns ``user_id, item_id, valid_from, valid_to``: the pair is a favorite
+    at instant ``t`` exactly when ``valid_from <= t < valid_to`` for one of its
+    episodes (``valid_to`` null means still open).
+
+    The list at an instant is the replay, by seq, of the edits that happened
+    until then.  Edits may happen in another order than that of their seq, so
+    an add counts from its own time until the first instant at which a kill (a
+    remove of the pair or a clear of the list) with a larger seq has happened.
+    A pair's overlapping spans are joined.
     """
-    return favorite_periods(edits).select(
-        "user_id", "item_id", "added_seq", F.col("added_at").alias("valid_from"), F.col("ended_at").alias("valid_to")
-    )
+    e = dedup_edits(edits)
+    item_ops = e.where(F.col("op").isin("add", "remove") & F.col("item_id").isNotNull())
+    is_add = F.col("op") == "add"
+    cleared = _earliest_later_kill(item_ops.where(is_add).unionByName(e.where(F.col("op") == "clear")), ["user_id"], F.col("op") == "clear", "_cleared").where(is_add)
+    removes = item_ops.where(F.col("op") == "remove").withColumn("_cleared", F.lit(None).cast("timestamp"))
+    adds = _earliest_later_kill(cleared.unionByName(removes), ["user_id", "item_id"], F.col("op") == "remove", "_removed").where(is_add)
+    # adds that end together are one span
+    spans = adds.groupBy("user_id", "item_id", F.least("_cleared", "_removed").alias("valid_to")).agg(F.min("event_time").alias("valid_from"))
+    spans = spans.where(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
+    pair = Window.partitionBy("user_id", "item_id").orderBy("valid_from", F.col("valid_to").asc_nulls_last())
+    before = pair.rowsBetween(Window.unboundedPreceding, -1)
+    apart = ~F.coalesce(F.max(F.col("valid_to").isNull()).over(before), F.lit(False)) & (F.col("valid_from") > F.coalesce(F.max("valid_to").over(before), F.lit(dt.datetime(1, 1, 2))))
+    joined = spans.withColumn("_apart", apart.cast("int")).withColumn("_episode", F.sum("_apart").over(pair))
+    return joined.groupBy("user_id", "item_id", "_episode").agg(
+        F.min("valid_from").alias("valid_from"), F.when(~F.max(F.col("valid_to").isNull()), F.max("valid_to")).alias("valid_to")
+    ).drop("_episode")
 
 
 def favorite_periods(edits: DataFrame) -> DataFrame:
@@ -173,7 +205,7 @@ def favorites_at(episodes: DataFrame, moments: DataFrame, key: str, time_col: st
     """Favorites of each moment's user at that moment.
 
     ``moments`` has ``key, user_id, time_col``; returns ``key, user_id,
-    item_id, added_seq`` for every episode open at the moment.
+    item_id`` for every episode open at the moment.
 
     Joining on the user alone would pair every moment of a user with every
     episode of that user, quadratic for a heavy user.  This is a band join on
@@ -197,7 +229,7 @@ def favorites_at(episodes: DataFrame, moments: DataFrame, key: str, time_col: st
     return m.join(spans, ["user_id", "_b"]).where(
         (F.col("valid_from") <= F.col("_t"))
         & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_t")))
-    ).select(key, "user_id", "item_id", "added_seq")
+    ).select(key, "user_id", "item_id")
 
 
 def last_edit_times(edits: DataFrame, moments: DataFrame, time_col: str,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import favorites as fav
 from reelrank.operators.merge import FavoritesStore
+from reelrank.operators.recommend import lists_at_requests
 from reelrank.sources import snapshots
 from reelrank.streaming import jobs as streams
 
@@ -45,13 +46,61 @@ def test_episodes_match_replay_at_every_moment(spark, edits):
     moments = [(i, u, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h, minutes=30))
                for i, (u, h) in enumerate((u, h) for u in range(1, 5) for h in range(0, 15))]
     m = spark.createDataFrame(moments, "mid long, user_id int, at timestamp")
-    held = {(r.mid, r.item_id, r.added_seq) for r in fav.favorites_at(episodes, m, "mid", "at").collect()}
+    held = {(r.mid, r.item_id) for r in fav.favorites_at(episodes, m, "mid", "at").collect()}
     for mid, user, at in moments:
         brute = fav.favorites_as_of(edits.where(F.col("user_id") == user), F.lit(at))
-        expect = {(mid, r.item_id, r.added_seq) for r in brute.collect()}
+        expect = {(mid, r.item_id) for r in brute.collect()}
         assert {h for h in held if h[0] == mid} == expect
 
 
+START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def late_edits(seed: int, n: int = 400) -> list[tuple]:
+    """Edits whose event times follow their seq only roughly, some at the same time."""
+    rnd = random.Random(seed)
+    rows = []
+    for seq in rnd.sample(range(3 * n), n):
+        op = rnd.choice(["add", "add", "add", "remove", "clear"])
+        item = None if op == "clear" else rnd.choice([10, 20, 30, None])
+        rows.append((seq, rnd.choice([1, 1, 1, 2, 3]), op, item, START + dt.timedelta(hours=seq // 4 + rnd.choice([0, 0, rnd.randint(-40, 40)]))))
+    return rows
+
+
+def replayed(rows: list[tuple], user: int, at: dt.datetime) -> set[int]:
+    """The user's list after the edits that happened until ``at``, one by one in order of seq."""
+    held = set()
+    for _, who, op, item, when in sorted(rows, key=lambda r: r[0]):
+        if who == user and when <= at and (item is not None or op == "clear"):
+            held = set() if op == "clear" else held | {item} if op == "add" else held - {item}
+    return held
+
+
+@pytest.mark.parametrize("seed, chunk", [(1, 1 << 16), (2, 50), (3, 1)])
+def test_lists_at_any_moment_with_late_edits(spark, monkeypatch, seed, chunk):
+    monkeypatch.setattr(fav, "SEQ_CHUNK", chunk)
+    rows = late_edits(seed)
+    edits = spark.createDataFrame(rows + rows[::5], SCHEMA)
+    moments = [(i, i % 4 + 1, START + dt.timedelta(hours=i // 2 - 45)) for i in range(800)]
+    m = spark.createDataFrame(moments, "mid long, user_id int, at timestamp")
+    found = sorted((r.mid, r.item_id) for r in fav.favorites_at(fav.favorite_episodes(edits), m, "mid", "at").collect())
+    assert found == sorted((mid, item) for mid, user, at in moments for item in replayed(rows, user, at))
+
+
+def test_requests_and_daily_totals_with_late_edits(spark):
+    rows = late_edits(4)
+    edits = spark.createDataFrame(rows, SCHEMA)
+    moments = [(i, i % 4 + 1, 3 + i % 3, START + dt.timedelta(hours=i - 45)) for i in range(400)]
+    asked, lists = lists_at_requests(edits, spark.createDataFrame(moments, "request_id long, user_id int, top_n int, requested_at timestamp"))
+    found = sorted((r.request_id, r.item_id) for r in asked.join(lists.drop("top_n"), "list_id").collect())
+    assert found == sorted((mid, item) for mid, user, _, at in moments for item in replayed(rows, user, at))
+    for day in fav.daily_totals(edits).collect():
+        end = dt.datetime.combine(day.day, dt.time(), dt.timezone.utc) + dt.timedelta(days=1, microseconds=-1)
+        held = [replayed(rows, user, end) for user in (1, 2, 3)]
+        edited = sum(r[4].date() == day.day for r in rows)
+        assert (day.n_users, day.n_favorites, day.n_edits) == (sum(map(bool, held)), sum(map(len, held)), edited)
+
+
 @pytest.mark.parametrize("chunk", [1, 2, 3, 7])
 def test_episodes_do_not_depend_on_chunk_width(spark, monkeypatch, chunk):
     """Kills found across seq chunks equal kills found with one window per group."""
@@ -87,12 +136,12 @@ def test_favorites_at_equals_interval_test(spark, bucket_seconds):
         user = rnd.randint(1, 6)
         start = rnd.choice(hours + [None])
         end = rnd.choice(hours + [None, None])
-        episodes.append((user, n, n, start, end))
+        episodes.append((user, n, start, end))
     moments = [(i, rnd.randint(1, 7), rnd.choice(hours + [None])) for i in range(400)]
-    moments += [(1000 + i, e[0], e[3]) for i, e in enumerate(episodes[:40]) if e[3] is not None]
-    moments += [(2000 + i, e[0], e[4]) for i, e in enumerate(episodes[:40]) if e[4] is not None]
+    moments += [(1000 + i, e[0], e[2]) for i, e in enumerate(episodes[:40]) if e[2] is not None]
+    moments += [(2000 + i, e[0], e[3]) for i, e in enumerate(episodes[:40]) if e[3] is not None]
     ep = spark.createDataFrame(
-        episodes, "user_id int, item_id int, added_seq long, valid_from timestamp, valid_to timestamp"
+        episodes, "user_id int, item_id int, valid_from timestamp, valid_to timestamp"
     )
     m = spark.createDataFrame(moments, "mid long, user_id int, at timestamp")
     got = sorted(
@@ -101,7 +150,7 @@ def test_favorites_at_equals_interval_test(spark, bucket_seconds):
     expect = sorted(
         (mid, item)
         for mid, user, at in moments
-        for u, item, _, start, end in episodes
+        for u, item, start, end in episodes
         if u == user and at is not None and start is not None and start <= at and (end is None or end > at)
     )
     assert got == expect
