@@ -65,24 +65,36 @@ def weekly_trending_favorites(spark: SparkSession, data_dir: str, n: int = 10) -
     )
 
 
+#: Day batches that are merged at once when many are waiting.
+BACKLOG_DAYS = 32
+
+
 def merge_favorite_edits_batch(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Keep a stored favorites table current by merging the edit log one UTC
-    day at a time; returns the favorites of the final table.
+    """Keep a stored favorites table current by merging the edit log by UTC
+    days; returns the favorites of the final table.
 
     The middle day writes the initial table, then come the later days and the
-    earlier (late) ones, and the middle day once more.  Only the dates pass
-    through the driver; the time range of a day reaches the scan.
+    earlier (late) ones, as many at a time as wait, and the middle day once
+    more.  Only the first and last date pass through the driver; the time range
+    of a merge reaches the scan.
     """
     edits = inputs.edits(spark, data_dir)
-    days = sorted(r.day for r in edits.select(utc_date("event_time").alias("day")).distinct().collect())
+    first, last = edits.agg(F.min(utc_date("event_time")), F.max(utc_date("event_time"))).first()
     store = FavoritesStore(spark, store_dir or fresh_dir(spark, "favorites-store"))
+    if first is None:
+        store.merge(edits)
+        return store.favorites()
 
-    def edits_of(day: dt.date) -> DataFrame:
+    def merge(day: dt.date, days: int) -> None:
         start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-        return edits.where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(start + dt.timedelta(days=1))))
-
-    middle = len(days) // 2
-    first = [edits_of(day) for day in days[middle:middle + 1]]
-    for backlog in (first, [edits_of(day) for day in days[middle + 1:] + days[:middle]], first):
-        store.merge_all(backlog)
+        store.merge(edits.where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(start + dt.timedelta(days=days)))))
+
+    middle = first + (last - first) // 2
+    merge(middle, 1)
+    for start, end in ((middle + dt.timedelta(days=1), last), (first, middle - dt.timedelta(days=1))):
+        while start <= end:
+            days = min(BACKLOG_DAYS, (end - start).days + 1)
+            merge(start, days)
+            start += dt.timedelta(days=days)
+    merge(middle, 1)
     return store.favorites()

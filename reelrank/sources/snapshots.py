@@ -1,15 +1,14 @@
 """Tables that batches keep current, in Parquet files that never change.
 
 A batch is written below its own number, so a batch replayed after a failure
-replaces its own rows only.  :class:`BatchLog` keeps the rows of all batches,
-:class:`MergedTable` merges them into one row (or a few) per key.
+replaces its own output only.  :class:`BatchLog` keeps the rows of all batches;
+a :class:`SnapshotTable` is written anew with each.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +72,17 @@ class SnapshotTable:
         replayed write of the same version only)."""
         df.write.mode("overwrite").parquet(self._path(version))
 
+    def update(self, version: int, change: Callable[[DataFrame | None], DataFrame]) -> None:
+        """Write ``change`` of the newest snapshot before ``version`` (None if
+        there is none) as snapshot ``version``."""
+        before = [v for v in self.versions() if v < version]
+        self.write(change(self.read(before[-1]) if before else None), version)
+
+    def replace_keys(self, version: int, rows: DataFrame, changed: DataFrame) -> None:
+        """Write a snapshot in which ``rows`` take the place of all rows whose
+        key is in ``changed`` (distinct keys, under their column names)."""
+        self.update(version, lambda before: rows if before is None else before.join(changed, changed.columns, "left_anti").select(rows.columns).unionByName(rows))
+
 
 class BatchLog:
     """An append-only table written one folder per streaming batch.
@@ -116,72 +126,3 @@ class BatchLog:
             return None
         paths = [os.path.join(self.root, f"batch={b}") for b in chosen]
         return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths).drop("batch")
-
-
-#: Batches that a merged table gathers before it folds them into its base.
-FOLD_AFTER = 32
-#: Batches of a backlog that are written at the same time.
-WRITERS = 8
-
-
-class MergedTable:
-    """A table whose upkeep costs as much as its batches, not as its size.
-
-    Batches are stored as they come.  After every ``FOLD_AFTER`` of them they
-    are folded into a new base, and readers merge the base with the batches
-    since.  ``merge`` takes and returns rows of ``schema`` and must not depend
-    on the order of its input, on repeats, or on whether some of it was merged
-    before; late and replayed batches then leave the table right.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
-        self.spark, self.schema, self.merge = spark, schema, merge
-        self._base = SnapshotTable(spark, os.path.join(root, "base"))
-        self._log = BatchLog(spark, os.path.join(root, "batches"), schema)
-        base = self._base.latest()
-        self._waiting = len([b for b in self._log.batches() if base is None or b > base])
-        self._written: list[tuple[int, str]] = []
-
-    def next_batch(self) -> int:
-        """A number above those of all stored batches."""
-        return max([-1, *self._base.versions(), *self._log.batches()]) + 1
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch."""
-        self.add_all([rows], batch_id)
-
-    def add_all(self, batches: list[DataFrame], first_id: int) -> None:
-        """Store a backlog of batches, numbered from ``first_id``, some at a time."""
-        with ThreadPoolExecutor(WRITERS) as pool:
-            list(pool.map(self._log.write, batches, range(first_id, first_id + len(batches))))
-        self._written += [(b, os.path.join(self._log.root, f"batch={b}")) for b in range(first_id, first_id + len(batches))]
-        self._waiting += len(batches)
-        if self._waiting >= FOLD_AFTER:
-            self._fold(first_id + len(batches) - 1)
-
-    def _fold(self, batch_id: int) -> None:
-        previous = self._base.latest()
-        if previous is None or previous < batch_id:
-            self._base.write(self.read(), batch_id)
-            self._written.append((batch_id, self._base._path(batch_id)))
-            if previous is not None:
-                self._remove_before(previous)
-        self._waiting = 0
-
-    def _remove_before(self, version: int) -> None:
-        """Remove what this object wrote and the base ``version`` replaced.
-        That base itself stays, for readers that still use it."""
-        fs, _ = self._base._fs()
-        for number, path in self._written:
-            if number < version:
-                fs.delete(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path), True)
-        self._written = [(number, path) for number, path in self._written if number >= version]
-
-    def read(self) -> DataFrame:
-        """The merged rows of all batches."""
-        base = self._base.latest()
-        rows = self._log.read(after=base)
-        if base is not None:
-            folded = self._base.read(base)
-            rows = folded if rows is None else folded.unionByName(rows)
-        return self.merge(self.spark.createDataFrame([], self.schema) if rows is None else rows)

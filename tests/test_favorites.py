@@ -11,10 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from compare import data_root, diff
 from reelrank.operators import favorites as fav
 from reelrank.operators.merge import FavoritesStore
 from reelrank.operators.recommend import lists_at_requests
-from reelrank.sources import snapshots
+from reelrank.plans import edits as edits_plans
+from reelrank.plans import reports, serving
 from reelrank.streaming import jobs as streams
 
 EDITS = [
@@ -156,11 +158,9 @@ def test_favorites_at_equals_interval_test(spark, bucket_seconds):
     assert got == expect
 
 
-@pytest.mark.parametrize("fold_after", [2, 32])
-def test_merge_any_order_twice(spark, edits, scratch_dir, monkeypatch, fold_after):
-    monkeypatch.setattr(snapshots, "FOLD_AFTER", fold_after)
-    rows = _rows(EDITS)
-    batches = [rows[i:i + 3] for i in range(0, len(rows), 3)]
+@pytest.mark.parametrize("rows", [_rows(EDITS), late_edits(5, 60)])
+def test_merge_any_order_twice(spark, scratch_dir, rows):
+    batches = [rows[i::5] for i in range(5)]
     order = [3, 0, 4, 2, 1, 0, 3]
     store = FavoritesStore(spark, os.path.join(scratch_dir, "store"))
     for b in order[:5]:
@@ -169,7 +169,7 @@ def test_merge_any_order_twice(spark, edits, scratch_dir, monkeypatch, fold_afte
     for b in order[5:]:
         store.merge(spark.createDataFrame(batches[b], SCHEMA))
     got = sorted(tuple(r) for r in store.favorites().collect())
-    assert got == sorted(tuple(r) for r in fav.current_favorites(edits).collect())
+    assert got == sorted(tuple(r) for r in fav.current_favorites(spark.createDataFrame(rows, SCHEMA)).collect())
 
 
 def _split_files(spark, folder, name, rows, schema, parts, seed):
@@ -179,23 +179,32 @@ def _split_files(spark, folder, name, rows, schema, parts, seed):
     rows = list(rows)
     rnd.shuffle(rows)
     os.makedirs(folder, exist_ok=True)
-    arrow_schema = pq.read_schema(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"))
+    arrow_schema = pq.read_schema(os.path.join(data_root(), "sf0.001", f"{name.removesuffix('_backup')}.parquet"))
     for p in range(parts):
         chunk = [dict(zip(arrow_schema.names, r)) for r in rows[p::parts]]
         pq.write_table(pa.Table.from_pylist(chunk, schema=arrow_schema), os.path.join(folder, f"{name}_{p:03d}.parquet"))
 
 
-def test_stream_equals_batch_and_restarts(spark, scratch_dir, small_dir, monkeypatch):
-    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
-    src = os.path.join(small_dir, "favorite_edits.parquet")
-    full = spark.read.parquet(src)
+STREAMS = {
+    "favorites": (streams.favorites_stream, "favorite_edits", lambda spark, d: fav.current_favorites(spark.read.parquet(f"{d}/favorite_edits.parquet")).drop("added_seq")),
+    "activity": (streams.edit_activity_hourly, "favorite_edits", edits_plans.edit_activity_hourly),
+    "recommendations": (streams.refresh_recommendations_stream, "favorite_edits", lambda spark, d: serving.recommend_from_favorites(spark, d).drop("title")),
+    "ratings": (streams.ratings_stream_upsert, "movie_ratings", reports.latest_rating_per_pair),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_equals_batch_and_restarts(spark, scratch_dir, small_dir, monkeypatch, name):
+    """Rows arrive shuffled, late and repeated, over several batches and two runs."""
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 2)
+    job, table, batch_job = STREAMS[name]
+    full = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet"))
     rows = [tuple(r) for r in full.collect()]
-    feed = os.path.join(scratch_dir, "feed")
-    _split_files(spark, os.path.join(feed, "a"), "favorite_edits", rows[: len(rows) // 2], full.schema, 3, 1)
-    work = os.path.join(scratch_dir, "work")
-    streams.favorites_stream(spark, small_dir, work_dir=work, source_dir=feed)
-    # more files arrive, including repeats of earlier rows; restart on the same checkpoint
-    _split_files(spark, os.path.join(feed, "b"), "favorite_edits", rows[len(rows) // 2:] + rows[:50], full.schema, 4, 2)
-    got = streams.favorites_stream(spark, small_dir, work_dir=work, source_dir=feed)
-    expected = fav.current_favorites(full).select("user_id", "item_id")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    feed, work = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "work")
+    _split_files(spark, os.path.join(feed, "a"), table, rows[: len(rows) // 2], full.schema, 3, 1)
+    job(spark, small_dir, work_dir=work, source_dir=feed)
+    _split_files(spark, os.path.join(feed, "b"), table, rows[len(rows) // 2:] + (rows[:50] if table == "favorite_edits" else []), full.schema, 4, 2)
+    _split_files(spark, os.path.join(feed, "b"), f"{table}_backup", rows[:9], full.schema, 1, 2)  # another table
+    got = job(spark, small_dir, work_dir=work, source_dir=feed)
+    expected = batch_job(spark, small_dir)
+    assert diff(got.toPandas(), expected.select(got.columns).toPandas()) == []
