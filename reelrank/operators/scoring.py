@@ -12,10 +12,12 @@ product, so scoring is a blocked matrix product instead:
    blocks are broadcast only when the item count is checked to be small,
    otherwise Spark's cartesian product spreads block pairs over tasks;
 4. ``mapInArrow`` multiplies each pair of blocks with NumPy and keeps, per
-   query, only its best ``k'`` items of that block, where ``k'`` is the
-   wanted ``k`` plus the query's number of excluded items;
-5. excluded (query, item) pairs are removed with an anti join and a window
-   over the few surviving rows per query keeps the final ``k``.
+   query, only its best ``k`` items of that block that are not excluded;
+5. a window over the few surviving rows per query keeps the final ``k``.
+
+Within a block, items come longest vector first, a slice at a time.  No dot
+product exceeds the product of both lengths, so a query is done with a block
+as soon as that bound falls below the worst of its ``k`` best scores.
 
 Ties are broken by smaller ``item_id`` in both the block step and the final
 cut, so the result is exact and independent of blocking and partitioning.
@@ -77,23 +79,22 @@ def _item_blocks(items: DataFrame, n_items: int, item_block: int) -> tuple[DataF
     return blocks, n_blocks
 
 
-def _query_blocks(queries: DataFrame, key: str, vec: str, k: str, n_queries: int,
-                  query_block: int) -> DataFrame:
+def _query_blocks(queries: DataFrame, key: str, vec: str, n_queries: int, query_block: int) -> DataFrame:
     n_blocks = max(1, math.ceil(n_queries / query_block))
     return (
         queries.select(
             _block_of(key, n_blocks).alias("_qblock"),
             F.col(key).cast("long").alias("_key"),
             F.col(vec).cast("array<double>").alias("_vec"),
-            F.col(k).cast("int").alias("_k"),
             F.col("_want").cast("int").alias("_w"),
+            F.coalesce("_excluded", F.array().cast("array<int>")).alias("_x"),
         )
         .groupBy("_qblock")
         .agg(
             F.collect_list("_key").alias("_qkeys"),
             F.collect_list("_vec").alias("_qvecs"),
-            F.collect_list("_k").alias("_qks"),
             F.collect_list("_w").alias("_qwants"),
+            F.collect_list("_x").alias("_qexcluded"),
         )
     )
 
@@ -138,48 +139,80 @@ def _scored_rows(keys: np.ndarray, items: np.ndarray, scores: np.ndarray, wants:
     return pa.RecordBatch.from_arrays(columns, schema=_ARROW_SCHEMA)
 
 
-def _best_places(scores: np.ndarray, iids: np.ndarray, ks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each row's best ``ks[row]`` scores, ties by item id."""
-    at = np.maximum(scores.shape[1] - ks, 0)
-    # everything scoring at least a row's last wanted score, ties included
-    cuts = np.take_along_axis(np.partition(scores, np.unique(at), axis=1), at[:, None], axis=1)
-    rows, cols = np.nonzero(scores >= cuts)
-    order = np.lexsort((iids[cols], -scores[rows, cols], rows))
-    rows, cols = rows[order], cols[order]
-    keep = np.arange(len(rows)) - np.searchsorted(rows, rows) < ks[rows]
-    return rows[keep], cols[keep]
-
-
-def _best_of_block(batches: Iterator[pa.RecordBatch], rank: int, keep_all: bool) -> Iterator[pa.RecordBatch]:
-    """For each (query block, item block) row: scores = Q @ I.T, then the
-    best ``k`` items per query by (score desc, item_id asc), or all scores."""
+#: Items that a block's queries are scored against at a time.
+ITEM_SLICE = 1024
+
+
+def best_of_block(q: np.ndarray, wants: np.ndarray, excluded: list[np.ndarray], m: np.ndarray, iids: np.ndarray,
+                  certainty: float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Each query's best ``wants`` items that are not excluded, as places of
+    queries, item ids and scores, and the number of scores that it took."""
+    lengths = np.sqrt((m * m).sum(axis=1))
+    order = np.lexsort((iids, -lengths))
+    m, ids, lengths = m[order], iids[order], lengths[order]
+    reach = np.sqrt((q * q).sum(axis=1)) * certainty * (1 + 1e-9)
+    # where the excluded items stand in that order
+    owner, gone = np.repeat(np.arange(len(q)), [len(x) for x in excluded]), np.concatenate(excluded)
+    by_id = np.argsort(ids)
+    at = by_id[np.minimum(np.searchsorted(ids, gone, sorter=by_id), len(ids) - 1)]
+    owner, at = owner[ids[at] == gone], at[ids[at] == gone]
+    owner, at = owner[np.argsort(at, kind="stable")], np.sort(at, kind="stable")
+
+    k = int(wants.max())
+    scores, items = np.full((len(q), k), -np.inf), np.zeros((len(q), k), np.int64)
+    active, n_scored = np.arange(len(q)), 0
+    for a in range(0, len(ids), ITEM_SLICE):
+        active = active[reach[active] * lengths[a] >= scores[active, wants[active] - 1]]
+        if not len(active):
+            break
+        new = _dot_all(q[active], m[a : a + ITEM_SLICE])
+        n_scored += new.size
+        row = np.full(len(q), -1)
+        row[active] = np.arange(len(active))
+        here = slice(*np.searchsorted(at, [a, a + ITEM_SLICE]))
+        still = row[owner[here]] >= 0
+        new[row[owner[here]][still], at[here][still] - a] = -np.inf
+        both = np.concatenate([scores[active], new], axis=1)
+        known = np.concatenate([items[active], np.broadcast_to(ids[a : a + ITEM_SLICE], new.shape)], axis=1)
+        cut = np.partition(both, both.shape[1] - k, axis=1)[:, both.shape[1] - k]
+        rows, cols = np.nonzero((both >= cut[:, None]) & (both > -np.inf))
+        by_score = np.lexsort((known[rows, cols], -both[rows, cols], rows))
+        rows, cols = rows[by_score], cols[by_score]
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        rows, cols, place = rows[place < k], cols[place < k], place[place < k]
+        scores[active] = -np.inf
+        scores[active[rows], place], items[active[rows], place] = both[rows, cols], known[rows, cols]
+    rows, cols = np.nonzero((scores > -np.inf) & (np.arange(k) < wants[:, None]))
+    return rows, items[rows, cols], scores[rows, cols], n_scored
+
+
+def _scored_blocks(batches: Iterator[pa.RecordBatch], rank: int, certainty: float | None) -> Iterator[pa.RecordBatch]:
+    """The best items of each query for each (query block, item block) row, or
+    all scores where ``certainty`` is None."""
     for batch in batches:
         cols = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
         for r in range(batch.num_rows):
-            qkeys, ks, wants, iids = (cols[c][r].values.to_numpy(zero_copy_only=False) for c in ("_qkeys", "_qks", "_qwants", "_iids"))
+            qkeys, wants, iids = (cols[c][r].values.to_numpy(zero_copy_only=False) for c in ("_qkeys", "_qwants", "_iids"))
             q = _matrix(cols["_qvecs"][r].values, rank)
             m = _matrix(cols["_ivecs"][r].values, rank)
-            if keep_all:
+            if certainty is None:
                 step = max(1, SLICE_SCORES // len(iids))
                 for a in range(0, len(qkeys), step):
                     part = slice(a, a + step)
                     scores = _dot_all(q[part], m)
                     yield _scored_rows(np.repeat(qkeys[part], len(iids)), np.tile(iids, len(scores)), scores.ravel(), np.repeat(wants[part], len(iids)))
                 continue
-            some = ks > 0
-            if some.any():
-                scores = _dot_all(q[some], m)
-                rows, places = _best_places(scores, iids, ks[some])
-                yield _scored_rows(qkeys[some][rows], iids[places], scores[rows, places], wants[some][rows])
+            excluded = [x.values.to_numpy(zero_copy_only=False) for x in cols["_qexcluded"][r].values]
+            rows, items, scores, _ = best_of_block(q, wants, excluded, m, iids, certainty)
+            yield _scored_rows(qkeys[rows], items, scores, wants[rows])
 
 
-def _block_pairs(queries: DataFrame, items: DataFrame, key: str, vec: str, k: str,
-                 query_block: int, item_block: int) -> DataFrame:
-    queries, items = stored(queries.select(key, vec, k, "_want"), "profiles"), stored(items.select("item_id", "features"), "items")
+def _block_pairs(queries: DataFrame, items: DataFrame, key: str, vec: str, query_block: int, item_block: int) -> DataFrame:
+    queries, items = stored(queries.select(key, vec, "_want", "_excluded"), "profiles"), stored(items.select("item_id", "features"), "items")
     n_items = items.count()
     n_queries = queries.count()
     iblocks, _ = _item_blocks(items, n_items, item_block)
-    qblocks = _query_blocks(queries, key, vec, k, n_queries, query_block)
+    qblocks = _query_blocks(queries, key, vec, n_queries, query_block)
     if n_items <= MAX_BROADCAST_ITEMS:
         return qblocks.crossJoin(F.broadcast(iblocks))
     return qblocks.crossJoin(iblocks)
@@ -196,6 +229,7 @@ def top_k_by_dot(
     rank_col: str = "rec_rank",
     query_block: int = QUERY_BLOCK,
     item_block: int = ITEM_BLOCK,
+    certainty: float = 1.0,
 ) -> DataFrame:
     """Each query's ``k`` highest-scoring items by dot product.
 
@@ -204,25 +238,21 @@ def top_k_by_dot(
     wanted).  ``items`` has ``item_id, features``.  ``exclude`` holds
     ``key, item_id`` pairs never to return.  Returns ``key, rank_col, item_id,
     score`` with ``rank_col`` 1.. in (score desc, item_id asc) order.
+
+    With a ``certainty`` below 1 the search stops earlier: it expects no item
+    to reach more than that share of the bound on its score.  It may then miss
+    some of the best items; the scores stay exact, and so does the number of rows.
     """
     q = queries.withColumn("_want", F.col(k) if isinstance(k, str) else F.lit(int(k)))
-    if exclude is not None:
-        per_key = exclude.select(key, "item_id").distinct().groupBy(key).agg(
-            F.count(F.lit(1)).alias("_n_excl")
-        )
-        q = q.join(per_key, key, "left").withColumn(
-            "_kk", F.col("_want") + F.coalesce("_n_excl", F.lit(0))
-        )
+    if exclude is None:
+        q = q.withColumn("_excluded", F.lit(None).cast("array<int>"))
     else:
-        q = q.withColumn("_kk", F.col("_want"))
-    q = q.where(F.col("_want") > 0)
-    pairs = _block_pairs(q, items, key, vec, "_kk", query_block, item_block)
-    best = pairs.mapInArrow(lambda it: _best_of_block(it, rank, keep_all=False), _PAIR_SCHEMA)
+        # a list holds each item once, so its length is bounded by the catalog's
+        q = q.join(exclude.groupBy(key).agg(F.collect_set(F.col("item_id").cast("int")).alias("_excluded")), key, "left")
+    pairs = _block_pairs(q.where(F.col("_want") > 0), items, key, vec, query_block, item_block)
+    best = pairs.mapInArrow(lambda it: _scored_blocks(it, rank, certainty), _PAIR_SCHEMA)
     best = best.withColumnRenamed("_key", key)
-    key_type = queries.schema[key].dataType
-    best = best.withColumn(key, F.col(key).cast(key_type))
-    if exclude is not None:
-        best = best.join(exclude.select(key, "item_id"), [key, "item_id"], "left_anti")
+    best = best.withColumn(key, F.col(key).cast(queries.schema[key].dataType))
     ranked = best.withColumn(
         rank_col,
         F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "item_id")),
@@ -236,9 +266,9 @@ def score_all(queries: DataFrame, items: DataFrame, key: str = "user_id", vec: s
               rank: int = RANK, query_block: int = QUERY_BLOCK,
               item_block: int = ITEM_BLOCK) -> DataFrame:
     """Score of every (query, item) pair: ``key, item_id, score``."""
-    q = queries.withColumn("_kk", F.lit(0)).withColumn("_want", F.lit(0))
-    pairs = _block_pairs(q, items, key, vec, "_kk", query_block, item_block)
-    scored = pairs.mapInArrow(lambda it: _best_of_block(it, rank, keep_all=True), _PAIR_SCHEMA)
+    q = queries.withColumn("_want", F.lit(0)).withColumn("_excluded", F.lit(None).cast("array<int>"))
+    pairs = _block_pairs(q, items, key, vec, query_block, item_block)
+    scored = pairs.mapInArrow(lambda it: _scored_blocks(it, rank, None), _PAIR_SCHEMA)
     return scored.select(
         F.col("_key").cast(queries.schema[key].dataType).alias(key), "item_id", "score"
     )

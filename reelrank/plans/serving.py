@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from reelrank.functions import dot
 from reelrank.operators import favorites as fav
 from reelrank.operators import items as itm
-from reelrank.operators.ivf import approx_top_k_by_dot
 from reelrank.operators.recommend import label, pack_lists, recommend
 from reelrank.operators.scoring import profiles, score_all, top_k_by_dot
 from reelrank.plans import inputs
-from reelrank.sources.artifacts import load_items
+from reelrank.sources.artifacts import load_items, vector_length
 from reelrank.sources.snapshots import stored
 
 
@@ -25,17 +24,18 @@ def recommend_from_favorites(spark: SparkSession, data_dir: str, top_n: int = 10
     """For every user with favorites, the ``top_n`` other items scoring
     highest against the mean vector of the user's favorites, with titles:
     ``user_id, rec_rank, item_id, title, score``."""
-    items = inputs.item_table(spark, data_dir)
-    favorites = inputs.current_favorites(spark, data_dir)
+    items = stored(inputs.item_table(spark, data_dir), "items")
+    favorites = stored(inputs.current_favorites(spark, data_dir).select("user_id", "item_id"), "favorites")
     recs = recommend(items, favorites, top_n)
     return label(recs, items).select("user_id", "rec_rank", "item_id", "title", "score")
 
 
 def recommend_from_artifacts(spark: SparkSession, artifacts_dir: str, favorites: DataFrame, top_n: int = 10) -> DataFrame:
     """The same from a folder of trained artifacts and any ``favorites``
-    (``user_id, item_id``); no raw catalog or ratings are read."""
+    (``user_id, item_id``); no raw catalog or ratings are read.  The artifacts
+    may have any rank."""
     items = load_items(spark, artifacts_dir)
-    return label(recommend(items, favorites, top_n), items).select("user_id", "rec_rank", "item_id", "title", "score")
+    return label(recommend(items, favorites, top_n, rank=vector_length(spark, artifacts_dir)), items).select("user_id", "rec_rank", "item_id", "title", "score")
 
 
 def recommendation_reasons(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
@@ -92,8 +92,8 @@ def score_non_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_exposure_counts(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """How many users' top lists hold each item, and how many at rank 1;
     items never shown get zeros."""
-    items = inputs.item_table(spark, data_dir)
-    recs = recommend(items, inputs.current_favorites(spark, data_dir), top_n)
+    items = stored(inputs.item_table(spark, data_dir), "items")
+    recs = recommend(items, stored(inputs.current_favorites(spark, data_dir), "favorites"), top_n)
     counts = recs.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_users"),
         F.count(F.when(F.col("rec_rank") == 1, 1)).alias("n_first"),
@@ -101,15 +101,13 @@ def item_exposure_counts(spark: SparkSession, data_dir: str, top_n: int = 10) ->
     return items.select("item_id").join(counts, "item_id", "left").fillna(0, ["n_users", "n_first"])
 
 
-def items_like_each_item(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+def items_like_each_item(spark: SparkSession, data_dir: str, top_n: int = 10, certainty: float = 1.0) -> DataFrame:
     """For every item, the ``top_n`` other items a user who favorited only it
     would be recommended: ``item_id, sim_rank, other_item_id, score``."""
-    items = inputs.item_table(spark, data_dir).select("item_id", "features")
+    items = stored(inputs.item_table(spark, data_dir).select("item_id", "features"), "items")
     queries = items.select(F.col("item_id").alias("query_item"), F.col("features").alias("vec"))
     self_pairs = items.select(F.col("item_id").alias("query_item"), "item_id")
-    best = top_k_by_dot(
-        queries, items, top_n, key="query_item", vec="vec", exclude=self_pairs, rank_col="sim_rank"
-    )
+    best = top_k_by_dot(queries, items, top_n, key="query_item", vec="vec", exclude=self_pairs, rank_col="sim_rank", certainty=certainty)
     return best.select(
         F.col("query_item").alias("item_id"), "sim_rank",
         F.col("item_id").alias("other_item_id"), "score",
@@ -168,29 +166,19 @@ def favorites_as_of(spark: SparkSession, data_dir: str, as_of: str = "2024-07-01
     return fav.favorites_as_of(inputs.edits(spark, data_dir), F.lit(as_of).cast("timestamp"))
 
 
+#: Hardly any item reaches this share of the bound on its score.
+APPROX_CERTAINTY = 0.85
+
+
 def approx_recommend_from_favorites(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
-    """Recommendations from favorites by an inverted-file search that scores
-    only the item clusters nearest each profile; scores are exact, a few
-    true best items may be missed.  ``user_id, rec_rank, item_id, score``."""
-    items = inputs.item_table(spark, data_dir)
-    favorites = inputs.current_favorites(spark, data_dir)
-    prof = profiles(favorites, items)
-    return approx_top_k_by_dot(
-        prof, items.select("item_id", "features"), top_n, key="user_id", vec="profile",
-        exclude=favorites.select("user_id", "item_id"),
-    )
+    """Recommendations from favorites by a search that stops early; scores
+    are exact, a few true best items may be missed.
+    ``user_id, rec_rank, item_id, score``."""
+    items = stored(inputs.item_table(spark, data_dir), "items")
+    favorites = stored(inputs.current_favorites(spark, data_dir).select("user_id", "item_id"), "favorites")
+    return recommend(items, favorites, top_n, certainty=APPROX_CERTAINTY)
 
 
 def approx_items_like_each_item(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
-    """For every item, its ``top_n`` highest-scoring other items found by the
-    inverted-file search: ``item_id, sim_rank, other_item_id, score``."""
-    items = inputs.item_table(spark, data_dir).select("item_id", "features")
-    queries = items.select(F.col("item_id").alias("query_item"), F.col("features").alias("vec"))
-    self_pairs = items.select(F.col("item_id").alias("query_item"), "item_id")
-    best = approx_top_k_by_dot(
-        queries, items, top_n, key="query_item", vec="vec", exclude=self_pairs, rank_col="sim_rank"
-    )
-    return best.select(
-        F.col("query_item").alias("item_id"), "sim_rank",
-        F.col("item_id").alias("other_item_id"), "score",
-    )
+    """:func:`items_like_each_item` by a search that stops early."""
+    return items_like_each_item(spark, data_dir, top_n, APPROX_CERTAINTY)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from reelrank.operators.scoring import score_all, top_k_by_dot
+from reelrank.operators.scoring import best_of_block, score_all, top_k_by_dot
 
 
 def _brute(q, items, k, excl):
@@ -42,3 +42,25 @@ def test_score_all_counts(spark):
     got = score_all(q, items, rank=2, query_block=2, item_block=3).collect()
     assert len(got) == 35
     assert all(r.score == pytest.approx(r.item_id + r.user_id) for r in got)
+
+
+@pytest.mark.parametrize("certainty", [1.0, 0.85])
+def test_queries_skip_what_cannot_reach_their_best(certainty):
+    rng = np.random.default_rng(3)
+    items = rng.random((20_000, 10)) * rng.lognormal(0, 0.7, (20_000, 1))
+    q, ids = rng.random((60, 10)), rng.permutation(50_000)[:20_000]
+    wants = rng.integers(1, 12, 60)
+    excluded = [rng.choice(ids, n) if n else np.zeros(0, int) for n in rng.integers(0, 3000, 60)]
+    rows, found, scores, n_scored = best_of_block(q, wants, excluded, items, ids, certainty)
+    hits = 0
+    for i, own in enumerate(q):
+        left = ~np.isin(ids, excluded[i])
+        exact = sorted(zip((-(items[left] @ own)).tolist(), ids[left].tolist()))[: wants[i]]
+        mine = found[rows == i]
+        assert len(mine) == wants[i] and not set(mine) & set(excluded[i])
+        hits += len(set(mine) & {item for _, item in exact})
+        if certainty == 1:
+            assert list(mine) == [item for _, item in exact]
+            assert scores[rows == i] == pytest.approx([-s for s, _ in exact])
+    assert hits >= 0.9 * wants.sum()
+    assert n_scored < 0.5 * len(q) * len(items)

@@ -132,3 +132,16 @@ def test_ordering_of_held_out_ratings(spark, tables):
     assert [(r["rank"], r.n_users) for r in sorted(rows)] == [(2, len(ndcg)), (3, len(ndcg))]
     assert all(r.baseline_ndcg == pytest.approx(np.mean(ndcg)) and 0 <= r.ndcg <= r.hit_rate <= 1 for r in rows)
     assert [r.best for r in sorted(rows, key=lambda r: (-r.ndcg, r["rank"]))] == [True, False]
+
+
+def test_artifacts_of_any_rank_are_served(spark, tables, scratch_dir):
+    folder = f"{scratch_dir}/artifacts"
+    items = {r.item_id: r.features for r in training.train_and_export(spark, tables[0], folder, rank=20).collect()}
+    assert {len(f) for f in items.values()} == {20}
+    first, second, *others = sorted(items)
+    favorites = spark.createDataFrame([(1, first), (1, second)], "user_id int, item_id int")
+    rows = serving.recommend_from_artifacts(spark, folder, favorites, 3).orderBy("rec_rank").collect()
+    profile = (np.array(items[first]) + np.array(items[second])) / 2
+    best = sorted((-float(profile @ np.array(items[i])), i) for i in others)[:3]
+    assert [r.item_id for r in rows] == [i for _, i in best]
+    assert [r.score for r in rows] == pytest.approx([-s for s, _ in best])
