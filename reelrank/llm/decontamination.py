@@ -40,6 +40,7 @@ RANK, SPARE, ROUNDS = 256, 16, 2
 LEAST_COSINE = 0.35
 COPY, PARAPHRASE = 0.9, 0.6
 BLOCK_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 PAIRS = 1 << 16  # windows and passages compared word by word at a time
 #: Punctuation of East Asian scripts, or (as a group) one character of a
 #: script that does not put spaces between words.
@@ -93,7 +94,7 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, table = WordHasher(PUNCTUATION), HashTable(shared.value)
         total = np.zeros(len(shared.value) + 1, np.int64)
-        for _, texts in text_slices(batches, "text"):
+        for _, texts in text_slices(batches, "text", SLICE_BYTES):
             words, bounds = words_of(hasher, texts)
             place = table.places(words)
             step = max(1, (1 << 24) // len(total))
@@ -308,7 +309,7 @@ def _block_leaks(docs: DataFrame, rows: DataFrame) -> DataFrame | None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, searches = WordHasher(PUNCTUATION), [Search(*group) for group in shared.value]
-        for part, texts in text_slices(batches, "text"):
+        for part, texts in text_slices(batches, "text", SLICE_BYTES):
             words, bounds = words_of(hasher, texts)
             found: dict[tuple[int, int], tuple[float, float, int]] = {}
             for search in searches:

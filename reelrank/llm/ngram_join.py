@@ -54,6 +54,8 @@ UNIT_TOKENS = 1 << 22
 BINS = 256
 CROWD = 16  # documents of a batch with one signature from which on they are covered
 HUBS = 16
+BLOCK_DOCS = 512  # documents whose sketches are compared at a time
+SURVEY_BYTES = 2 << 20
 
 
 def sketches(flat: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -149,7 +151,7 @@ def _survey(k: int):
             values, counts = dense()
             return row(pa.nulls(1, pa.int64()), [0], np.zeros(1, np.int64), np.zeros(1, np.int64), pa.array([values], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64())))
 
-        for part, texts in text_slices(batches, "text"):
+        for part, texts in text_slices(batches, "text", SURVEY_BYTES):
             flat, begin = shingle_sets(hasher, texts, k)
             sums = [np.zeros(len(flat) + 1, np.uint64) for _ in range(2)]
             np.cumsum(mixed(flat), out=sums[0][1:])
@@ -201,14 +203,14 @@ def _signatures(k: int, percent: int, frequent):
 def _alike(sizes: np.ndarray, radius: np.ndarray, marks: np.ndarray, percent: int) -> np.ndarray:
     """For documents with one signature, the first document of each one's group of candidates."""
     left, right = [], []
-    for i in range(0, len(sizes), 2048):
-        for j in range(0, i + 1, 2048):
-            a, b = slice(i, i + 2048), slice(j, j + 2048)
+    for i in range(0, len(sizes), BLOCK_DOCS):
+        for j in range(0, i + 1, BLOCK_DOCS):
+            a, b = slice(i, i + BLOCK_DOCS), slice(j, j + BLOCK_DOCS)
             apart = sum(np.bitwise_count(marks[a, None, w] ^ marks[None, b, w]).astype(np.int16) for w in range(4))
             x, y = np.nonzero(apart <= sketch_limit(sizes[a, None] + sizes[None, b], percent) + radius[a, None] + radius[None, b])
-            place = np.concatenate([np.arange(i, i + 2048), np.arange(j, j + 2048)])
-            label = smallest_reachable(4096, x, y + 2048)
-            own = np.flatnonzero(label != np.arange(4096))
+            place = np.concatenate([np.arange(i, i + BLOCK_DOCS), np.arange(j, j + BLOCK_DOCS)])
+            label = smallest_reachable(2 * BLOCK_DOCS, x, y + BLOCK_DOCS)
+            own = np.flatnonzero(label != np.arange(2 * BLOCK_DOCS))
             left.append(place[own])
             right.append(place[label[own]])
     return smallest_reachable(len(sizes), np.concatenate(left), np.concatenate(right))

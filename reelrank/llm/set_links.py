@@ -22,6 +22,7 @@ from reelrank.sources.snapshots import stored
 
 TILE_DOCS, TILE_TOKENS = 1024, 1 << 21
 HUBS = 16
+SLICE_BYTES = 2 << 20
 #: What the rows of one comparison share.
 KEY = ["candidate_group", "tile_a", "tile_b"]
 
@@ -56,7 +57,7 @@ def _verified(k: int, percent: int):
             known = np.array(ids, np.int64)
             return pa.RecordBatch.from_arrays([pa.array(known[label[own]]), pa.array(known[own])], ["a", "b"])
 
-        for part, texts in text_slices(batches, "text"):
+        for part, texts in text_slices(batches, "text", SLICE_BYTES):
             flat, begin = shingle_sets(hasher, texts, k)
             keys = zip(*(part.column(c).to_pylist() for c in ("candidate_group", "tile_a", "tile_b", "doc_id")))
             for i, (*this, doc_id) in enumerate(keys):
