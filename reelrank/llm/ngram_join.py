@@ -55,7 +55,7 @@ BINS = 256
 CROWD = 16  # documents of a batch with one signature from which on they are covered
 HUBS = 16
 BLOCK_DOCS = 512  # documents whose sketches are compared at a time
-SURVEY_BYTES = 2 << 20
+SURVEY_BYTES, SIGNATURE_BYTES = 2 << 20, 4 << 20
 
 
 def sketches(flat: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -173,7 +173,7 @@ def _survey(k: int):
 def _signatures(k: int, percent: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, known = WordHasher(), HashTable(frequent.value)
-        for part, texts in text_slices(batches, "text"):
+        for part, texts in text_slices(batches, "text", SIGNATURE_BYTES):
             ids = part.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
             flat, begin = shingle_sets(hasher, texts, k)
             often = known.places(flat) >= 0
