@@ -41,6 +41,7 @@ def _export(spark: SparkSession, model: ALSModel, numbered: DataFrame, titles: D
     art.write_item_vectors(numbered, os.path.join(folder, "item_vectors"))
     vectors = art.read_item_vectors(spark, os.path.join(folder, "item_vectors"))
     art.write_index_map(vectors.join(titles, "item_id", "left"), os.path.join(folder, "index_map"))
+    art.seal(spark, folder)
     return art.load_items(spark, folder)
 
 

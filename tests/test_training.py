@@ -145,3 +145,64 @@ def test_artifacts_of_any_rank_are_served(spark, tables, scratch_dir):
     best = sorted((-float(profile @ np.array(items[i])), i) for i in others)[:3]
     assert [r.item_id for r in rows] == [i for _, i in best]
     assert [r.score for r in rows] == pytest.approx([-s for s, _ in best])
+
+
+def test_changed_artifacts_are_refused(spark, tables, scratch_dir):
+    folder = f"{scratch_dir}/artifacts"
+    items = training.train_and_export(spark, tables[0], folder, rank=2).collect()
+    frame = spark.createDataFrame(items, "item_id int, item_index bigint, title string, features array<float>")
+    art.write_index_map(frame.repartition(3), f"{folder}/index_map")  # other files, same rows
+    assert art.load_items(spark, folder).count() == len(items)
+    art.write_index_map(frame.withColumn("title", F.when(F.col("item_id") != 7, F.col("title")).otherwise("New")), f"{folder}/index_map")
+    with pytest.raises(RuntimeError, match="changed since"):
+        art.load_items(spark, folder)
+    art.write_index_map(frame.withColumn("item_index", F.col("item_index") + 1), f"{folder}/index_map")
+    with pytest.raises(RuntimeError, match="disagree"):
+        art.load_items(spark, folder)
+
+
+def split_by_time(ratings):
+    """Finite ratings before and after the split instant, as numbers."""
+    rows = [(int(u), int(i), float(r), int(t)) for u, i, r, t in ratings if r != "Infinity"]
+    return [r for r in rows if r[3] < mdl.SPLIT_SECONDS], [r for r in rows if r[3] >= mdl.SPLIT_SECONDS]
+
+
+def test_every_rated_user_has_a_vector_and_a_list(spark, tables):
+    folder, _, ratings = tables
+    vectors = {r.user_id: r.features for r in training.user_factors(spark, folder).collect()}
+    assert set(vectors) == {int(r[0]) for r in ratings}
+    assert all(len(v) == 10 and min(v) >= 0 for v in vectors.values())
+    items = {r.id: np.array(r.features) for r in training.save_and_reload_model(spark, folder).where("side = 'item'").collect()}
+    rows = training.recommend_for_rated_users(spark, folder, 3).collect()
+    assert len(rows) == 3 * len(vectors)
+    for user, own in vectors.items():
+        scores = sorted((-float(np.array(own) @ f), i) for i, f in items.items())[:3]
+        assert [r.score for r in sorted(rows, key=lambda r: r.rec_rank) if r.user_id == user] == pytest.approx([-s for s, _ in scores], abs=1e-4)
+
+
+def test_errors_on_later_ratings(spark, tables):
+    folder, _, ratings = tables
+    train, late = split_by_time(ratings)
+    users, items = {r[0] for r in train}, {r[1] for r in train}
+    late = [r for r in late if r[0] in users and r[1] in items]
+    row = training.holdout_rmse(spark, folder).first()
+    mean = np.mean([r[2] for r in train])
+    assert (row.n_train, row.n_test) == (len(train), len(late))
+    assert row.baseline_rmse == pytest.approx(np.sqrt(np.mean([(r[2] - mean) ** 2 for r in late])))
+    grid = training.tune_rank_and_reg(spark, folder, ranks=(2, 10), regs=(0.1,)).collect()
+    found = {r["rank"]: r.rmse for r in grid}
+    assert found[10] == pytest.approx(row.rmse, rel=1e-3)
+    assert [r["rank"] for r in grid if r.best] == [min(found, key=lambda k: (found[k], k))]
+
+
+def test_share_of_users_who_get_what_they_liked(spark, tables):
+    folder, _, ratings = tables
+    train, late = split_by_time(ratings)
+    items, rated = {r[1] for r in train}, {r[:2] for r in train}
+    liked = {r[:2] for r in late if r[2] >= 4 and r[1] in items and r[0] in {t[0] for t in train}}
+    users = {u for u, _ in liked}
+    counts = {i: sum(r[1] == i for r in train) for i in items}
+    base = sum(any((u, i) in liked for i in [i for i in sorted(items, key=lambda i: (-counts[i], i)) if (u, i) not in rated][:2]) for u in users)
+    row = training.holdout_hit_rate_at_10(spark, folder, n=2).first()
+    assert row.n_users == len(users) and 0 <= row.hit_rate <= 1
+    assert row.baseline_hit_rate == pytest.approx(base / len(users))
