@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from reelrank.operators import favorites as fav
 from reelrank.operators import search as srch
 from reelrank.plans import inputs
+from reelrank.sources.snapshots import stored
 from reelrank.sources.tables import fresh_dir
 
 
+def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item table without its vectors, stored, as a search reads it several times."""
+    return stored(inputs.item_table(spark, data_dir).select("item_id", "item_index", "title"), "titles")
+
+
 def search_titles(spark: SparkSession, data_dir: str, side_dir: str | None = None) -> DataFrame:
     """Every logged search answered with its first regex matches in index
     order.  Queries that are not valid patterns get no rows and are written
@@ -20,12 +26,12 @@ def search_titles(spark: SparkSession, data_dir: str, side_dir: str | None = Non
     queries = inputs.queries(spark, data_dir)
     side = os.path.join(side_dir or fresh_dir(spark, "search"), "invalid_patterns")
     srch.invalid_patterns(queries).write.mode("overwrite").parquet(side)
-    return srch.search(inputs.item_table(spark, data_dir), queries, mode="regex")
+    return srch.search(_titles(spark, data_dir), queries, mode="regex")
 
 
 def search_titles_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged search answered with its first plain-text matches."""
-    return srch.search(inputs.item_table(spark, data_dir), inputs.queries(spark, data_dir), mode="literal")
+    return srch.search(_titles(spark, data_dir), inputs.queries(spark, data_dir), mode="literal")
 
 
 def query_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
