@@ -21,6 +21,7 @@ from reelrank.functions.vectors import (
     is_usable_vector,
     mean_vector,
     pack_vector,
+    sum_vector,
     vector_problem,
 )
 
@@ -36,6 +37,7 @@ __all__ = [
     "parse_int_id",
     "parse_long",
     "strip_space",
+    "sum_vector",
     "text_key",
     "utc_date",
     "utc_date_of_seconds",

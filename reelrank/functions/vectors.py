@@ -48,6 +48,14 @@ def mean_vector(features: str | Column, rank: int = RANK) -> list[Column]:
     return [F.avg(f[i].cast("double")).alias(f"_d{i}") for i in range(rank)]
 
 
+def sum_vector(features: str | Column, times: str | Column, rank: int = RANK) -> list[Column]:
+    """Aggregate expressions giving the element-wise sum, in double, of a
+    group's vectors, each taken ``times`` times."""
+    f = _col(features)
+    return [F.sum(f[i].cast("double") * _col(times)).alias(f"_d{i}") for i in range(rank)]
+
+
 def pack_vector(rank: int = RANK, prefix: str = "_d") -> Column:
-    """Array built from the per-dimension columns made by :func:`mean_vector`."""
+    """Array built from the per-dimension columns made by :func:`mean_vector`
+    or :func:`sum_vector`."""
     return F.array(*[F.col(f"{prefix}{i}") for i in range(rank)])

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.functions import RANK, mean_vector, pack_vector
+from reelrank.functions import RANK, mean_vector, pack_vector, sum_vector
 from reelrank.sources.snapshots import stored
 
 # Items per block: a 256 x 32768 block of double scores is 64 MiB.
@@ -61,6 +61,22 @@ def profiles(favorites: DataFrame, items: DataFrame, key: str = "user_id",
     ).select(key, pack_vector(rank).alias("profile"), "n_favorites")
 
 
+def changed_sums(sums: DataFrame | None, changes: DataFrame, items: DataFrame, key: str = "user_id", rank: int = RANK) -> DataFrame:
+    """Running sums of the vectors of each key's favorites, ``key, total,
+    n_favorites``, after some ``changes``.
+
+    ``changes`` has ``key, item_id`` and ``times``: 1 for a favorite that came
+    and -1 for one that went.  Only their vectors are read, however long the
+    lists are.  A key left without favorites goes, so its next sum starts anew.
+    """
+    moved = changes.join(items.select("item_id", "features"), "item_id")
+    new = moved.groupBy(key).agg(*sum_vector("features", "times", rank), F.sum("times").alias("n_favorites")).select(key, pack_vector(rank).alias("total"), "n_favorites")
+    if sums is not None:
+        both = sums.unionByName(new).groupBy(key).agg(*sum_vector("total", F.lit(1), rank), F.sum("n_favorites").alias("n_favorites"))
+        new = both.select(key, pack_vector(rank).alias("total"), "n_favorites")
+    return new.where("n_favorites > 0")
+
+
 def _block_of(col: str, n_blocks: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n_blocks)).cast("int")
 

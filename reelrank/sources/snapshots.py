@@ -72,11 +72,15 @@ class SnapshotTable:
         replayed write of the same version only)."""
         df.write.mode("overwrite").parquet(self._path(version))
 
+    def before(self, version: int) -> DataFrame | None:
+        """The newest snapshot before ``version``; None if there is none."""
+        earlier = [v for v in self.versions() if v < version]
+        return self.read(earlier[-1]) if earlier else None
+
     def update(self, version: int, change: Callable[[DataFrame | None], DataFrame]) -> None:
         """Write ``change`` of the newest snapshot before ``version`` (None if
         there is none) as snapshot ``version``."""
-        before = [v for v in self.versions() if v < version]
-        self.write(change(self.read(before[-1]) if before else None), version)
+        self.write(change(self.before(version)), version)
 
     def replace_keys(self, version: int, rows: DataFrame, changed: DataFrame) -> None:
         """Write a snapshot in which ``rows`` take the place of all rows whose

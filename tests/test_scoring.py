@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
-from reelrank.operators.scoring import best_of_block, score_all, top_k_by_dot
+from reelrank.operators.scoring import best_of_block, changed_sums, score_all, top_k_by_dot
 
 
 def _brute(q, items, k, excl):
@@ -64,3 +66,22 @@ def test_queries_skip_what_cannot_reach_their_best(certainty):
             assert scores[rows == i] == pytest.approx([-s for s, _ in exact])
     assert hits >= 0.9 * wants.sum()
     assert n_scored < 0.5 * len(q) * len(items)
+
+
+def test_running_sums_follow_the_lists(spark):
+    rng = random.Random(4)
+    vectors = {i: [rng.random() for _ in range(3)] for i in range(30)}
+    items = spark.createDataFrame([*vectors.items()], "item_id int, features array<double>")
+    lists, sums = {u: set() for u in range(5)}, None
+    for step in range(4):
+        changes = []
+        for user, held in lists.items():
+            new = set() if step == 2 and user < 2 else {rng.randrange(33) for _ in range(rng.randint(1, 12))}  # 30 to 32 have no vector
+            changes += [(user, i, 1) for i in new - held] + [(user, i, -1) for i in held - new]
+            lists[user] = new
+        rows = changed_sums(sums, spark.createDataFrame(changes, "user_id int, item_id int, times int"), items, rank=3).collect()
+        sums = spark.createDataFrame(rows, "user_id int, total array<double>, n_favorites bigint")
+        usable = {u: [vectors[i] for i in held if i in vectors] for u, held in lists.items()}
+        assert {r.user_id: r.n_favorites for r in rows} == {u: len(v) for u, v in usable.items() if v}
+        for r in rows:
+            assert np.allclose(r.total, np.sum(usable[r.user_id], axis=0))
