@@ -2,25 +2,26 @@
 
 1. **Latent space.**  The benchmark is cut into passages of up to 48 words.
    Their TF-IDF vectors, weighted by the document frequencies of the whole
-   corpus, get a randomised singular value decomposition: Spark tasks multiply
-   their passages with a random basis, and the sums are made orthogonal again.
-   Passages are taken in groups no larger than the rank, so that each keeps a
-   direction of its own however many there are.
-2. **Search.**  Word for word copies are looked up by the passage's rarest
-   word, whatever surrounds them.  For changed ones, windows slide over every text in steps of 16 words, each wide
+   corpus, get a truncated randomised singular value decomposition: Spark tasks
+   multiply their passages with a random basis, and the sums are made orthogonal
+   again.
+2. **Search.**  Windows slide over every text in steps of 16 words, each wide
    enough that a passage stands whole in one of them.  Those near a passage
    by the cosine in the latent space are candidates.
 3. **Checks.**  The longest common subsequence of the words tells how much of
    the passage stands in the window.  Nearly all of it is a copy; a good part
    of it is a paraphrase, which counts if the answer stands close by.
 
+Items too short for a latent vector that says much are looked up by their rarest
+word and compared word for word.  So is every other passage after the search, so
+that no exact copy depends on a cosine.
+
 A benchmark is worked through in blocks of bounded size, so only one block's
 words and vectors are ever broadcast.
 """
 
 from __future__ import annotations
 
-import copy
 import re
 from collections.abc import Iterator
 from functools import reduce
@@ -36,12 +37,14 @@ from reelrank.llm.word_hashes import PUNCTUATION, HashTable, WordHasher, text_sl
 PASSAGE, STRIDE = 48, 16  # words
 LEAST_WORDS = 8  # shorter items count only word for word and with their answer
 ANSWER_WORDS = 5
-RANK, SPARE, ROUNDS = 256, 16, 2
+RANK, SPARE, ROUNDS = 128, 16, 2
 LEAST_COSINE = 0.35
 COPY, PARAPHRASE = 0.9, 0.6
 BLOCK_BYTES = 1 << 20
 SLICE_BYTES = 2 << 20
+WINDOWS = 2048  # compared with the passages at a time
 PAIRS = 1 << 16  # windows and passages compared word by word at a time
+SLOTS = 2048  # a passage's words are first looked up in this many flags, which some share
 #: Punctuation of East Asian scripts, or (as a group) one character of a
 #: script that does not put spaces between words.
 UNSPACED = re.compile(
@@ -78,14 +81,6 @@ class Block:
                 self.items += [i] * len(parts)
         self.terms = np.unique(np.concatenate(self.passages)) if self.passages else np.zeros(0, np.uint64)
 
-    def groups(self, size: int) -> Iterator[Block]:
-        """The block's passages in groups of at most ``size``."""
-        for at in range(0, len(self.passages), size):
-            group = copy.copy(self)
-            group.passages, group.items = self.passages[at : at + size], self.items[at : at + size]
-            group.terms = np.unique(np.concatenate(group.passages))
-            yield group
-
 
 def document_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
     """How many documents hold each of the ``terms``, and last how many there are."""
@@ -178,12 +173,13 @@ def stands_in(words: np.ndarray, phrase: np.ndarray) -> bool:
 
 
 class Search:
-    """What a task needs to search texts for one group of passages."""
+    """What a task needs to search texts for one block of the benchmark."""
 
     def __init__(self, block: Block, weights: np.ndarray, basis: np.ndarray):
         self.block = block
         self.table = HashTable(block.terms)
-        self.vectors = (basis * weights[:, None]).astype(np.float32)
+        self.vectors = np.zeros((len(weights) + 1, basis.shape[1]), np.float32)  # unknown words have place -1 and add nothing
+        self.vectors[:-1] = basis * weights[:, None]
         terms = [self.table.places(p) for p in block.passages]
         latent = np.stack([self.vectors[t].sum(axis=0) for t in terms])
         self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
@@ -194,8 +190,8 @@ class Search:
         key = self.flat[self.begin + self.rarest]
         self.by_key = np.argsort(key, kind="stable")
         self.key_ends = np.searchsorted(key[self.by_key], np.arange(len(block.terms) + 1))
-        self.holds = np.zeros((len(terms), len(block.terms) + 1), bool)  # the last column is for unknown words
-        self.holds[np.repeat(np.arange(len(terms)), self.lengths), self.flat] = True
+        self.holds = np.zeros((len(terms), SLOTS + 1), bool)  # the last column is for unknown words
+        self.holds[np.repeat(np.arange(len(terms)), self.lengths), self.flat % SLOTS] = True
         self.masks = []
         for t in terms:
             places: dict[int, int] = {}
@@ -229,66 +225,77 @@ class Search:
             yield from zip(text.tolist(), passage.tolist(), first.tolist())
             at = to
 
-    def candidates(self, place: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """``window, passage, cosine`` of the windows near a passage that hold
+    def candidates(self, place: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """``step, passage, cosine`` of the windows near a passage that may hold
         enough of its words.
 
-        ``edges`` says where the steps of each window begin and end.  Each
-        step's words are summed up once, and a passage is compared with
-        windows of just enough steps to hold it."""
-        known = np.flatnonzero(place >= 0)
-        for at in range(0, len(edges), 4096):
-            part = edges[at : at + 4096]
-            starts, own = np.unique(part[:, :-1], return_inverse=True)
-            ends = np.zeros(len(starts), np.int64)
-            np.maximum.at(ends, own.ravel(), part[:, 1:].ravel())
-            a, b = np.searchsorted(known, starts), np.searchsorted(known, ends)
-            sums = np.zeros((len(starts) + 1, self.vectors.shape[1]), np.float32)
-            held = np.flatnonzero(b > a)
-            if len(held):
-                inside = known[a[held[0]] : b[held[-1]]]
-                sums[held] = np.add.reduceat(self.vectors[place[inside]], a[held] - a[held[0]])
-            own = np.where(part[:, :-1] < part[:, 1:], own.reshape(part[:, 1:].shape), len(starts))  # steps after the text's end are empty
-            for steps in np.unique(self.steps[self.steps > 0]):
+        A window begins at each step of ``STRIDE`` words; ``starts`` has their
+        first words and ``ends`` the ends of their texts.  Each step's words are
+        summed up once, and a passage is compared with windows of just enough
+        steps to hold it."""
+        most = int(self.steps.max())
+        for at in range(0, len(starts), WINDOWS):
+            first, end = starts[at : at + WINDOWS + most - 1], ends[at : at + WINDOWS + most - 1]
+            n = min(WINDOWS, len(starts) - at)
+            inside = first[:, None] + np.arange(STRIDE)
+            terms = np.where(inside < end[:, None], place[np.minimum(inside, len(place) - 1)], -1)
+            sums = np.zeros((len(first), self.vectors.shape[1]), np.float32)
+            for column in terms.T:
+                sums += self.vectors[column]
+            latent = np.zeros((n, sums.shape[1]), np.float32)
+            slots = np.where(terms < 0, SLOTS, terms % SLOTS)
+            windows = np.full((n, most, STRIDE), SLOTS, np.int32)
+            for steps in range(1, most + 1):
+                more = np.flatnonzero(first[:n] + STRIDE * (steps - 1) < end[:n])  # the others' texts have ended
+                latent[more] += sums[more + steps - 1]
+                windows[more, steps - 1] = slots[more + steps - 1]
                 passages = np.flatnonzero(self.steps == steps)
-                latent = sums[own[:, :steps]].sum(axis=1)
-                cosine = latent @ self.latent[passages].T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-                near, which = np.nonzero(cosine >= LEAST_COSINE)
+                if not len(passages):
+                    continue
+                cosine = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9) @ self.latent[passages].T
+                near, which = np.divmod(np.flatnonzero(cosine >= LEAST_COSINE), len(passages))
                 for i in range(0, len(near), PAIRS):
                     w, p = near[i : i + PAIRS], passages[which[i : i + PAIRS]]
-                    inside = part[w, 0][:, None] + np.arange(STRIDE * steps)
-                    terms = np.where(inside < part[w, steps][:, None], place[np.minimum(inside, len(place) - 1)], -1)
-                    enough = np.flatnonzero(self.holds[p[:, None], terms].sum(axis=1) >= PARAPHRASE * self.lengths[p])
+                    held = self.holds[p[:, None], windows[w, :steps].reshape(len(w), -1)].sum(axis=1)
+                    enough = np.flatnonzero(held >= PARAPHRASE * self.lengths[p])
                     yield from zip((at + w[enough]).tolist(), p[enough].tolist(), cosine[w[enough], which[i + enough]].tolist())
 
-    def leaks(self, words: np.ndarray, bounds: np.ndarray, found: dict[tuple[int, int], tuple[float, float, int]]) -> None:
-        """Add to ``found``, for each (text, item): best coverage, its cosine
-        and first word."""
-        place = self.table.places(words)
-        for t, p, a in self.copies(place, bounds):
-            item, b = self.block.items[p], a + int(self.lengths[p])
-            if found.get((t, item), (0.0,))[0] >= 1:
-                continue
-            near, answer = words[max(int(bounds[t]), a - PASSAGE) : min(int(bounds[t + 1]), b + PASSAGE)], self.block.answers[item]
-            if b - a >= LEAST_WORDS or not len(answer) or stands_in(near, answer):
-                found[t, item] = (1.0, 1.0, a - int(bounds[t]))
+    def retrieved(self, words: np.ndarray, bounds: np.ndarray, place: np.ndarray) -> dict[tuple[int, int], tuple[float, float | None, int]]:
+        """What the latent search finds: for each (text, item), the best
+        coverage, its cosine and first word."""
+        found: dict[tuple[int, int], tuple[float, float | None, int]] = {}
         if not self.steps.any():
-            return
-        counts = -(-np.diff(bounds) // STRIDE)  # a window begins at every step
+            return found
+        counts = -(-np.diff(bounds) // STRIDE)
         text = np.repeat(np.arange(len(counts)), counts)
-        first = bounds[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
-        edges = np.minimum(first[:, None] + STRIDE * np.arange(self.steps.max() + 1), bounds[text + 1][:, None])
-        for w, p, cosine in self.candidates(place, edges):
-            a, b, t, item = int(edges[w, 0]), int(edges[w, self.steps[p]]), int(text[w]), self.block.items[p]
-            best, length = found.get((t, item), (0.0,))[0], len(self.block.passages[p])
+        starts = bounds[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
+        for w, p, cosine in self.candidates(place, starts, bounds[text + 1]):
+            t, item, length = int(text[w]), self.block.items[p], int(self.lengths[p])
+            a, end = int(starts[w]), int(bounds[t + 1])
+            b, best = min(a + STRIDE * int(self.steps[p]), end), found.get((t, item), (0.0,))[0]
             if best >= 1:
                 continue
             covered = common_subsequence(self.masks[p], length, place[a:b].tolist()) / length
             if covered < PARAPHRASE or best >= covered:
                 continue
-            near = words[max(int(bounds[t]), a - PASSAGE) : min(int(bounds[t + 1]), b + PASSAGE)]
+            near = words[max(int(bounds[t]), a - PASSAGE) : min(end, b + PASSAGE)]
             if covered >= COPY or stands_in(near, self.block.answers[item]):
                 found[t, item] = (covered, cosine, a - int(bounds[t]))
+        return found
+
+    def leaks(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, float | None, int]]:
+        """As ``retrieved``, with the exact copies and short items that it
+        missed; those have no cosine."""
+        place = self.table.places(words)
+        found = self.retrieved(words, bounds, place)
+        for t, p, a in self.copies(place, bounds):
+            item, b = self.block.items[p], a + int(self.lengths[p])
+            if found.get((t, item), (0.0,))[0] >= 1:
+                continue
+            near, answer = words[max(int(bounds[t]), a - PASSAGE) : min(int(bounds[t + 1]), b + PASSAGE)], self.block.answers[item]
+            if b - a >= LEAST_WORDS or not len(answer) or stands_in(near, answer):
+                found[t, item] = (1.0, None, a - int(bounds[t]))
+        return found
 
 
 def _block_leaks(docs: DataFrame, rows: DataFrame) -> DataFrame | None:
@@ -300,25 +307,18 @@ def _block_leaks(docs: DataFrame, rows: DataFrame) -> DataFrame | None:
         return None
     counts = document_frequencies(docs, block.terms)
     weights = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.01
-    groups = []
-    for group in block.groups(RANK):
-        own = weights[np.searchsorted(block.terms, group.terms)]
-        passages = spark.createDataFrame(pa.table({"terms": pa.array([np.searchsorted(group.terms, p) for p in group.passages], pa.list_(pa.int64()))}))
-        groups.append((group, own, latent_basis(passages, own, len(group.passages)).astype(np.float32)))
-    shared = spark.sparkContext.broadcast(groups)
+    passages = spark.createDataFrame(pa.table({"terms": pa.array([np.searchsorted(block.terms, p) for p in block.passages], pa.list_(pa.int64()))}))
+    shared = spark.sparkContext.broadcast((block, weights, latent_basis(passages, weights, RANK).astype(np.float32)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, searches = WordHasher(PUNCTUATION), [Search(*group) for group in shared.value]
+        hasher, search = WordHasher(PUNCTUATION), Search(*shared.value)
         for part, texts in text_slices(batches, "text", SLICE_BYTES):
-            words, bounds = words_of(hasher, texts)
-            found: dict[tuple[int, int], tuple[float, float, int]] = {}
-            for search in searches:
-                search.leaks(words, bounds, found)
+            found = search.leaks(*words_of(hasher, texts))
             if found:
                 texts_at, items = (pa.array(x, pa.int64()) for x in zip(*found))
                 covered, cosine, at = zip(*found.values())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(texts_at), searches[0].block.item_ids.take(items), pa.array(covered, pa.float64()), pa.array(cosine, pa.float64()), pa.array(at, pa.int64())],
+                    [part.column("doc_id").take(texts_at), search.block.item_ids.take(items), pa.array(covered, pa.float64()), pa.array(cosine, pa.float64()), pa.array(at, pa.int64())],
                     ["doc_id", "item_id", "coverage", "cosine", "first_word"],
                 )
 
@@ -334,8 +334,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``item_id`` and ``text`` and, if it has one, the ``answer``; without it
     the last five words of an item are its answer.  ``coverage`` is the part
     of the passage that stands in the text in order, ``first_word`` where the
-    best window begins.  Case does not matter.  In scripts without spaces every
-    character is a word.  An item of fewer than eight words is found only word
+    best window begins.  ``cosine`` is that of the window in the latent space,
+    null for finds of the word lookup alone.  Case does not matter.  In scripts
+    without spaces every character is a word.  An item of fewer than eight words is found only word
     for word, and with its answer close by if it has one.  A null or empty text
     holds nothing.  Repeated items are each found; empty tables give an empty
     result.
