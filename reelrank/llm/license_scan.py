@@ -71,15 +71,17 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     of letters, digits and non-ASCII characters, A-Z taken as a-z, numbered
     from 0; ``last_word`` is included.  ``exact`` marks phrases, which match
     word for word; notices may differ in some words.  Every text has one row
-    more with its ``n_words`` and no label; null is an empty text.
+    more with its ``n_words`` and no label; null is an empty text.  Rows
+    repeated with the same text count once.
     """
     known = F.broadcast(templates(docs.sparkSession, phrases, notices))  # one row for each word pair of the templates
     hits = word_grams(docs).join(known, "gram", "left").where("template IS NOT NULL OR place = 0")
     sized = F.when(F.col("place") == 0, F.col("n_words"))
     votes = hits.groupBy("doc_id", "template", "label", "exact", "template_grams", (F.col("place") - F.col("template_place")).alias("diagonal")).agg(
-        F.max(sized).alias("n_words"), F.count("template").alias("votes"), F.collect_set("template_place").alias("covered"), F.min("place").alias("first"), F.max("place").alias("last")
+        F.max(sized).alias("n_words"), F.collect_set("template_place").alias("covered"), F.min("place").alias("first"), F.max("place").alias("last")
     )
-    enough = F.when(F.col("exact"), F.col("votes") == F.col("template_grams")).otherwise(F.col("votes") >= LEAST_VOTES)
+    n_votes = F.size("covered")  # a diagonal meets each place of a template once, however often a row is repeated
+    enough = F.when(F.col("exact"), n_votes == F.col("template_grams")).otherwise(n_votes >= LEAST_VOTES)
     votes = votes.where("n_words IS NOT NULL").select("doc_id", "n_words").unionByName(votes.where(enough), allowMissingColumns=True)
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     starts = F.col("template").isNull() | F.col("exact") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > NEAR, F.lit(True))
