@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from reelrank.operators.scoring import best_of_block, changed_sums, score_all, top_k_by_dot
+from reelrank.operators.scoring import best_of_block, changed_sums, nothing_yet, score_all, top_k_by_dot
 
 
 def _brute(q, items, k, excl):
@@ -46,6 +46,29 @@ def test_score_all_counts(spark):
     assert all(r.score == pytest.approx(r.item_id + r.user_id) for r in got)
 
 
+def test_score_all_leaves_out_excluded_pairs_without_a_join(spark):
+    items = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(7)], "item_id int, features array<float>")
+    q = spark.createDataFrame([(u, [1.0, float(u)]) for u in range(5)], "user_id int, profile array<double>")
+    gone = {(0, 0), (0, 6), (3, 2), (4, 99)}  # no item 99
+    got = score_all(q, items, rank=2, query_block=2, item_block=3, exclude=spark.createDataFrame(sorted(gone), "user_id int, item_id int")).collect()
+    assert {(r.user_id, r.item_id): r.score for r in got} == {(u, i): i + u for u in range(5) for i in range(7) if (u, i) not in gone}
+    assert len(got) == 32
+
+
+def test_best_items_are_carried_on_to_later_blocks():
+    rng = np.random.default_rng(5)
+    items, q, ids = rng.random((64_000, 10)), rng.random((40, 10)), rng.permutation(64_000)
+    wants, none = np.full(40, 10), [np.zeros(0, int)] * 40
+    best, carried, alone = nothing_yet(wants), 0, 0
+    for a in range(0, 64_000, 8000):
+        part = slice(a, a + 8000)
+        rows, found, _, n = best_of_block(q, wants, none, items[part], ids[part], best=best)
+        carried, alone = carried + n, alone + best_of_block(q, wants, none, items[part], ids[part])[3]
+    for i, own in enumerate(q):
+        assert found[rows == i].tolist() == ids[np.argsort(-(items @ own))[:10]].tolist()
+    assert carried < alone
+
+
 @pytest.mark.parametrize("certainty", [1.0, 0.85])
 def test_queries_skip_what_cannot_reach_their_best(certainty):
     rng = np.random.default_rng(3)
