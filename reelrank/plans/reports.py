@@ -8,6 +8,7 @@ from reelrank.operators import catalog as cat
 from reelrank.operators import ratings as rat
 from reelrank.operators import sketches
 from reelrank.plans import inputs
+from reelrank.sources.tables import RATINGS, read_table
 
 
 def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +18,7 @@ def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerated_pairs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-item pairs rated more than once with different values."""
-    return rat.rerated_pairs(inputs.clean_ratings(spark, data_dir))
+    return rat.rerated_pairs(inputs.clean_ratings(spark, data_dir), read_table(spark, data_dir, RATINGS).count())
 
 
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_preferences_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's share of ratings and mean rating per genre."""
     genres = cat.item_genres(inputs.typed_catalog(spark, data_dir))
-    return rat.genre_preferences(inputs.clean_ratings(spark, data_dir), genres)
+    return rat.genre_preferences(inputs.clean_ratings(spark, data_dir), genres, read_table(spark, data_dir, RATINGS).count())
 
 
 def ratings_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

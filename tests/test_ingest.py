@@ -136,3 +136,22 @@ def test_fast_parse_equals_grammar_parse(spark):
     for r in got:
         assert r.i == r.i_ref and r.l == r.l_ref, r.s
         assert (r.d == r.d_ref) or (r.d != r.d and r.d_ref != r.d_ref) or (r.d is None and r.d_ref is None), r.s
+
+
+def test_rating_text_is_parsed_once(spark):
+    raw = spark.createDataFrame([("1", "2", "4.0", "5")] * 3, "userId string, movieId string, rating string, timestamp string")
+    clean = rat.finite(rat.complete(rat.typed_ratings(raw)))
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "try_cast" in line]
+    assert clean.count() == 3
+
+
+@pytest.mark.parametrize("report", ["rerated", "genres"])
+def test_ratings_are_dealt_out_before_they_are_grouped_by_pair(spark, report):
+    clean = spark.createDataFrame([(1, 2, 4.0), (1, 2, 3.0), (1, 3, 3.0)], "user_id int, item_id int, rating double")
+    assert rat.by_pair(clean, 30 * rat.PAIR_ROWS).rdd.getNumPartitions() == 30
+    genres = spark.createDataFrame([(2, "Drama"), (3, "War")], "item_id int, genre string")
+    found = rat.rerated_pairs(clean, 3) if report == "rerated" else rat.genre_preferences(clean, genres, 3)
+    assert "RepartitionByExpression [user_id" in found._jdf.queryExecution().optimizedPlan().toString()
+    expected = {(1, 2, 2, 2, 3.0, 4.0)} if report == "rerated" else {(1, "Drama", 2, 2 / 3, 3.5), (1, "War", 1, 1 / 3, 3.0)}
+    assert {tuple(r) for r in found.collect()} == expected
