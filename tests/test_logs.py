@@ -39,6 +39,11 @@ def test_streams_read_folders_of_part_files(spark, folder_tables, small_dir, mon
     assert diff(job(spark, folder_tables, work_dir=scratch_dir).toPandas(), expected) == []  # started again: nothing new
 
 
+def test_latest_ratings_are_kept_once(spark, small_dir, scratch_dir):
+    streams.ratings_stream_upsert(spark, small_dir, work_dir=scratch_dir)
+    assert not os.path.exists(os.path.join(scratch_dir, "checkpoint", "state"))
+
+
 def test_favorite_periods(spark):
     start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     edits = [(1, "add", 10), (2, "add", 10), (3, "clear", None), (4, "add", 10), (5, "add", 20), (6, "remove", 20), (7, "remove", 20), (8, "add", None)]
