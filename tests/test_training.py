@@ -206,3 +206,15 @@ def test_share_of_users_who_get_what_they_liked(spark, tables):
     row = training.holdout_hit_rate_at_10(spark, folder, n=2).first()
     assert row.n_users == len(users) and 0 <= row.hit_rate <= 1
     assert row.baseline_hit_rate == pytest.approx(base / len(users))
+
+
+@pytest.mark.parametrize("job", [training.holdout_rmse, training.holdout_hit_rate_at_10, training.predict_ratings])
+def test_ratings_are_parsed_once_for_all_steps(spark, small_dir, job):
+    assert not [f for f in job(spark, small_dir).inputFiles() if "movie_ratings" in f]
+
+
+def test_blocks_grow_with_the_ratings():
+    assert mdl.block_count(1000) == 10
+    for n in (10**7, 10**8, 10**9):
+        assert n / mdl.block_count(n) < 14e6
+        assert 10 * n / mdl.block_count(10 * n) < 8 * n / mdl.block_count(n)
