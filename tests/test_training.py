@@ -218,3 +218,12 @@ def test_blocks_grow_with_the_ratings():
     for n in (10**7, 10**8, 10**9):
         assert n / mdl.block_count(n) < 14e6
         assert 10 * n / mdl.block_count(10 * n) < 8 * n / mdl.block_count(n)
+
+
+def test_the_last_item_vectors_are_checkpointed(spark, monkeypatch):
+    fits = []
+    monkeypatch.setattr(mdl.ALS, "fit", lambda als, data: fits.append((als.getMaxIter(), als.getCheckpointInterval())))
+    for iterations in (1, 2, 10, 31):
+        mdl.fit(spark.createDataFrame([(1, 1, 4.0)], "user_id int, item_id int, rating double"), iterations=iterations)
+    assert [n for n, _ in fits] == [1, 2, 10, 31]
+    assert all((n - 1) % gap == 0 and gap <= 10 for n, gap in fits)
