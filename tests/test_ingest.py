@@ -77,6 +77,24 @@ def test_ratings_clean(spark, scratch_dir, ansi):
     assert got == [(1, 10, 4.0), (1, 10, 5.0), (1, 20, 3.5), (2, 30, 1.0), (2, 40, 2.0), (3, 50, 4.5), (3, 60, 0.5)]
 
 
+def test_ratings_are_not_shuffled_to_find_their_items(spark):
+    """Whatever the size of the catalog, ids at the edges of a group of 64 too."""
+    ids = [-(2**31), -65, -64, -1, 0, 63, 64, 2**31 - 1]
+    keys = spark.createDataFrame([(i,) for i in ids], "item_id int")
+    near = {i + d for i in ids for d in (-1, 0, 1)} - {-(2**31) - 1, 2**31}
+    typed = spark.createDataFrame([(1, i, 4.0) for i in near] + [(1, None, 4.0)], "user_id int, item_id int, rating double")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean = rat.clean_ratings(typed, keys)
+        assert sorted(r.item_id for r in clean.collect()) == ids
+        assert "SortMergeJoin" not in clean._jdf.queryExecution().executedPlan().toString()
+        assert {r.item_id for r in rat.unknown_item_ratings(typed, keys).collect()} == near - set(ids)
+        assert {r.reason: r.n_rows for r in rat.reject_report(typed, keys).collect()} == {"ok": len(ids), "bad_item": 1, "unknown_item": len(near) - len(ids)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [(" 20 ", 20), ("20.0", 20), ("-52", -52), ("+7", 7), ("2.9", 2), ("tt0012", None), ("1e3", None),
