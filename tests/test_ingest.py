@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -173,3 +174,18 @@ def test_ratings_are_dealt_out_before_they_are_grouped_by_pair(spark, report):
     assert "RepartitionByExpression [user_id" in found._jdf.queryExecution().optimizedPlan().toString()
     expected = {(1, 2, 2, 2, 3.0, 4.0)} if report == "rerated" else {(1, "Drama", 2, 2 / 3, 3.5), (1, "War", 1, 1 / 3, 3.0)}
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_pairs_are_dealt_out_again_for_the_genre_join(spark, monkeypatch):
+    monkeypatch.setattr(rat, "PAIR_ROWS", 10)
+    clean = spark.range(3000).selectExpr("int(id % 50) user_id", "int(id % 60) item_id", "3D rating")
+    genres = spark.range(60).selectExpr("int(id) item_id", "'Drama' genre")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(name, "-1")  # as with a large catalog
+    try:
+        found = rat.genre_preferences(clean, genres, 3000)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"hashpartitioning\(item_id#\d+, 300\)", plan)
+        assert {(r.n_ratings, r.share, r.mean_rating) for r in found.collect()} == {(60, 1.0, 3.0)}
+    finally:
+        spark.conf.unset(name)
