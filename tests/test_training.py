@@ -227,3 +227,18 @@ def test_the_last_item_vectors_are_checkpointed(spark, monkeypatch):
         mdl.fit(spark.createDataFrame([(1, 1, 4.0)], "user_id int, item_id int, rating double"), iterations=iterations)
     assert [n for n, _ in fits] == [1, 2, 10, 31]
     assert all((n - 1) % gap == 0 and gap <= 10 for n, gap in fits)
+
+
+def test_ratings_are_dealt_out_in_tasks_of_bounded_size(spark, scratch_dir, monkeypatch):
+    spark.range(3000).selectExpr("int(id) user_id", "int(id % 7) item_id", "3D rating").coalesce(1).write.parquet(f"{scratch_dir}/ratings")
+    parts = []
+    monkeypatch.setattr(mdl, "TASK_RATINGS", 50)
+    monkeypatch.setattr(mdl.ALS, "fit", lambda als, data: parts.append(data.rdd.getNumPartitions()))
+    cost, name = "spark.sql.files.openCostInBytes", "spark.sql.files.minPartitionNum"
+    spark.conf.set(cost, "1")  # else a small file is never split
+    try:
+        mdl.fit(spark.read.parquet(f"{scratch_dir}/ratings"))
+    finally:
+        spark.conf.unset(cost)
+    assert parts[0] >= 60
+    assert spark.conf.get(name, None) is None
