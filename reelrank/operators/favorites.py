daily_favorites_totals: work out favorite histories once, with fewer shuffles

Symptom: daily_favorites_totals shuffled about 40 times its input, and more with every figure it reports.
Evidence: the plan read the edit log 38 times. Each daily figure replayed all histories again, and each replay repeated its own first half to summarize chunks. With 707,000 edits: 395 MB shuffled out, 908 MB read, 95 exchanges, 4,242,000 rows read.
Fix: opening and closing days come from one replay, and users and favorites are summed together. The replay keeps edits dealt out by user and seq chunk for the clears and for removing copies, and moves them once more, by user and item, for the removes.
Effect: at 1 GB of input CPU 1857 -> 343 s, shuffle 4.21 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.37 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 403 -> 203 MB; at 6 GB of input CPU 7554 -> 912 s, shuffle 25.93 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.22 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 1074 -> 638 MB; with hot keys, at 1 GB of input CPU 1620 -> 350 s, shuffle 4.00 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.36 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 202 MB.

@@ -100,18 +100,6 @@ def _kills_around(rows: DataFrame, parts: list[str], is_kill: Column, prefix: st
     )
 
 
-def _earliest_later_kill(rows: DataFrame, parts: list[str], is_kill: Column, out: str) -> DataFrame:
-    """Add ``out``: the earliest event time among the kills of a larger seq in
-    each row's group ``parts``.  Histories are cut into seq chunks as in
-    :func:`_kills_around`."""
-    r = rows.withColumn("_chunk", F.floor(F.col("seq") / F.lit(SEQ_CHUNK))).withColumn("_kill", F.when(is_kill, F.col("event_time")))
-    inner = [*parts, "_chunk"]
-    later = lambda keys, order: Window.partitionBy(*keys).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
-    chunks = r.groupBy(*inner).agg(F.min("_kill").alias("_first")).select(*inner, F.min("_first").over(later(parts, "_chunk")).alias("_after"))
-    r = r.withColumn("_own", F.min("_kill").over(later(inner, "seq")))
-    return r.join(chunks, inner).select(*rows.columns, F.least("_own", "_after").alias(out))
-
-
 def favorite_episodes(edits: DataFrame) -> DataFrame:
     """Spans of event time during which a pair is in a user's list.
 
@@ -124,23 +112,43 @@ def favorite_episodes(edits: DataFrame) -> DataFrame:
     an add counts from its own time until the first instant at which a kill (a
     remove of the pair or a clear of the list) with a larger seq has happened.
     A pair's overlapping spans are joined.
+
+    The clears after each add are found by user and seq chunk, which bounds the
+    rows of a heavy user in a task: those of its own chunk in a window, those of
+    later chunks from one row per user and chunk.  The removes are found among
+    the pair's edits, after adds that only repeat the one before are gone.
     """
-    e = dedup_edits(edits)
-    item_ops = e.where(F.col("op").isin("add", "remove") & F.col("item_id").isNotNull())
-    is_add = F.col("op") == "add"
-    cleared = _earliest_later_kill(item_ops.where(is_add).unionByName(e.where(F.col("op") == "clear")), ["user_id"], F.col("op") == "clear", "_cleared").where(is_add)
-    removes = item_ops.where(F.col("op") == "remove").withColumn("_cleared", F.lit(None).cast("timestamp"))
-    adds = _earliest_later_kill(cleared.unionByName(removes), ["user_id", "item_id"], F.col("op") == "remove", "_removed").where(is_add)
-    # adds that end together are one span
-    spans = adds.groupBy("user_id", "item_id", F.least("_cleared", "_removed").alias("valid_to")).agg(F.min("event_time").alias("valid_from"))
+    is_add, is_clear, is_remove = (F.col("op") == op for op in ("add", "clear", "remove"))
+    rows = edits.where(
+        F.col("user_id").isNotNull() & F.col("seq").isNotNull() & (is_clear | ((is_add | is_remove) & F.col("item_id").isNotNull()))
+    ).withColumn("seq", F.bitwise_not("seq")).withColumn("_chunk", F.floor(F.col("seq") / F.lit(SEQ_CHUNK)))
+    # seq now counts backwards, so the rows before an edit are those with a larger seq
+    first_kill = lambda kill, keys, order: F.min(F.when(kill, F.col("event_time"))).over(
+        Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+    by_chunk = ["user_id", "_chunk"]
+    clears = rows.where(~is_remove).groupBy(*by_chunk).agg(F.min(F.when(is_clear, F.col("event_time"))).alias("event_time"))
+    later = clears.select(*by_chunk, first_kill(F.lit(True), ["user_id"], "_chunk").alias("_later")).where("_later IS NOT NULL")
+    own = dedup_edits(rows.withColumn("_own", first_kill(is_clear, by_chunk, "seq")), *by_chunk).where(~is_clear)
+    item_ops = own.join(later, by_chunk, "left").withColumn("_cleared", F.least("_own", "_later"))
+
+    # an add that follows another one and ends with it changes nothing
+    pair_chunk = Window.partitionBy("user_id", "item_id", "_chunk").orderBy("seq")
+    item_ops = item_ops.withColumns({
+        "_added": F.lead(F.when(is_add, F.col("event_time"))).over(pair_chunk), "_added_until": F.lead("_cleared").over(pair_chunk)
+    }).where(~F.coalesce(is_add & (F.col("_added") <= F.col("event_time")) & F.col("_added_until").eqNullSafe(F.col("_cleared")), F.lit(False)))
+    spans = item_ops.withColumn("_removed", first_kill(is_remove, ["user_id", "item_id"], "seq")).where(is_add).select(
+        "user_id", "item_id", F.col("event_time").alias("valid_from"), F.least("_cleared", "_removed").alias("valid_to")
+    )
     spans = spans.where(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
     pair = Window.partitionBy("user_id", "item_id").orderBy("valid_from", F.col("valid_to").asc_nulls_last())
     before = pair.rowsBetween(Window.unboundedPreceding, -1)
     apart = ~F.coalesce(F.max(F.col("valid_to").isNull()).over(before), F.lit(False)) & (F.col("valid_from") > F.coalesce(F.max("valid_to").over(before), F.lit(dt.datetime(1, 1, 2))))
     joined = spans.withColumn("_apart", apart.cast("int")).withColumn("_episode", F.sum("_apart").over(pair))
-    return joined.groupBy("user_id", "item_id", "_episode").agg(
-        F.min("valid_from").alias("valid_from"), F.when(~F.max(F.col("valid_to").isNull()), F.max("valid_to")).alias("valid_to")
-    ).drop("_episode")
+    episode = Window.partitionBy("user_id", "item_id", "_episode")
+    valid_to = F.when(~F.max(F.col("valid_to").isNull()).over(episode), F.max("valid_to").over(episode))
+    return joined.select("user_id", "item_id", "valid_from", valid_to.alias("valid_to"), "_apart").where("_apart = 1").drop("_apart")
 
 
 def favorite_periods(edits: DataFrame) -> DataFrame:
@@ -251,9 +259,12 @@ def last_edit_times(edits: DataFrame, moments: DataFrame, time_col: str,
     )
 
 
-def dedup_edits(edits: DataFrame) -> DataFrame:
-    """One row per seq; rows equal in seq are copies of one event."""
-    return edits.dropDuplicates(["seq"])
+def dedup_edits(edits: DataFrame, *dealt_by: str) -> DataFrame:
+    """One row per seq; rows equal in seq are copies of one event.
+
+    Copies agree in every column, so edits that are already dealt out by the
+    columns ``dealt_by`` are not shuffled again."""
+    return edits.dropDuplicates([*dealt_by, "seq"])
 
 
 def hourly_activity(edits: DataFrame) -> DataFrame:
@@ -308,28 +319,17 @@ def daily_totals(edits: DataFrame) -> DataFrame:
     sum over the (small, one row per day) table of daily deltas gives the
     totals.  Users are counted the same way from per-user list sizes.
     """
-    e = dedup_edits(edits)
-    episodes = favorite_episodes(e)
-    deltas = episodes.select("user_id", utc_date("valid_from").alias("day"), F.lit(1).alias("d")).unionByName(
-        episodes.where(F.col("valid_to").isNotNull()).select(
-            "user_id", utc_date("valid_to").alias("day"), F.lit(-1).alias("d")
-        )
-    )
+    deltas = favorite_episodes(edits).select(
+        "user_id", F.stack(F.lit(2), utc_date("valid_from"), F.lit(1), utc_date("valid_to"), F.lit(-1)).alias("day", "d")
+    ).where("day IS NOT NULL")
     # per user per day change in list size; a user counts while the size > 0
     per_user_day = deltas.groupBy("user_id", "day").agg(F.sum("d").alias("d"))
-    days = e.select(utc_date("event_time").alias("day"))
-    bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    changes = _user_activation_deltas(per_user_day).groupBy("day").agg(F.sum("d").alias("fav_d"), F.sum("u").alias("user_d"))
+    bounds = edits.agg(F.min(utc_date("event_time")).alias("lo"), F.max(utc_date("event_time")).alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    edits_per_day = days.groupBy("day").agg(F.count(F.lit(1)).alias("n_edits"))
-    fav_delta = per_user_day.groupBy("day").agg(F.sum("d").alias("fav_d"))
-    user_delta = _user_activation_deltas(per_user_day).groupBy("day").agg(F.sum("u").alias("user_d"))
+    edits_per_day = dedup_edits(edits).groupBy(utc_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("n_edits"))
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    out = (
-        calendar.join(fav_delta, "day", "left")
-        .join(user_delta, "day", "left")
-        .join(edits_per_day, "day", "left")
-        .fillna(0, ["fav_d", "user_d", "n_edits"])
-    )
+    out = calendar.join(changes, "day", "left").join(edits_per_day, "day", "left").fillna(0, ["fav_d", "user_d", "n_edits"])
     # one row per calendar day: a single small window task
     return out.select(
         "day",
@@ -340,15 +340,16 @@ def daily_totals(edits: DataFrame) -> DataFrame:
 
 
 def _user_activation_deltas(per_user_day: DataFrame) -> DataFrame:
-    """+1 on days a user's list goes from empty to non-empty, -1 when it
-    empties.  Uses a per-user running sum of daily size changes; rows per
+    """``day, d, u``: each change in a list's size with, as ``u``, +1 on days a
+    user's list goes from empty to non-empty and -1 when it empties.  Uses a per-user running sum of daily size changes; rows per
     user are bounded by the number of days in the log."""
     w = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    sized = per_user_day.select("user_id", "day", F.sum("d").over(w).alias("size"))
+    sized = per_user_day.select("user_id", "day", "d", F.sum("d").over(w).alias("size"))
     prev = F.lag("size", 1, 0).over(Window.partitionBy("user_id").orderBy("day"))
-    flagged = sized.select("day", "size", prev.alias("prev"))
+    flagged = sized.select("day", "d", "size", prev.alias("prev"))
     return flagged.select(
         "day",
+        "d",
         (F.when((F.col("size") > 0) & (F.col("prev") <= 0), 1)
          .when((F.col("size") <= 0) & (F.col("prev") > 0), -1)
          .otherwise(0)).alias("u"),

@@ -125,6 +125,31 @@ def test_episodes_do_not_depend_on_chunk_width(spark, monkeypatch, chunk):
     assert episodes() == whole
 
 
+def test_daily_totals_shuffle_the_edits_few_times(spark, small_dir):
+    """The histories are worked out once for all totals of a day."""
+    totals = edits_plans.daily_favorites_totals(spark, small_dir)
+    plan = totals._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") <= 4
+    prepared = totals._jdf.queryExecution().executedPlan().toString()
+    assert prepared.count("Exchange hashpartitioning") <= 12
+
+
+@pytest.mark.parametrize("chunk", [1, 1 << 16])
+def test_episodes_and_totals_of_odd_edits(spark, monkeypatch, chunk):
+    """Copies count once, and edits without a user or an item change no list."""
+    monkeypatch.setattr(fav, "SEQ_CHUNK", chunk)
+    at = lambda hours: START + dt.timedelta(hours=hours)
+    rows = [
+        (1, 1, "add", 10, at(1)), (2, 1, "remove", None, at(2)), (3, 1, "add", None, at(3)), (4, 1, "remove", 10, at(30)),
+        (5, None, "add", 10, at(5)), (6, 2, "remove", 10, at(6)), (7, 2, "clear", 20, at(7)), (8, 2, "add", 20, at(8)), (9, 3, None, 20, at(9)),
+    ]
+    edits = spark.createDataFrame(rows * 2, SCHEMA)
+    assert sorted(tuple(r)[:2] for r in fav.favorite_episodes(edits).collect()) == [(1, 10), (2, 20)]
+    assert [tuple(r)[1:] for r in fav.daily_totals(edits).orderBy("day").collect()] == [(2, 2, 8), (1, 1, 1)]
+    assert fav.favorite_episodes(edits.limit(0)).count() == 0
+    assert fav.daily_totals(edits.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("bucket_seconds", [3600, 86400, 7 * 86400, 10**9])
 def test_favorites_at_equals_interval_test(spark, bucket_seconds):
     """The bucketed band join returns exactly the episodes a plain interval
