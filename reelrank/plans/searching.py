search_to_favorite_conversion: search once and no longer sort the matches

Symptom: search_to_favorite_conversion spills while it searches titles.
Evidence: all matches were shuffled and sorted by text and title, only because a title may match two alternatives of one pattern. The hits are also used twice, and each use ran the whole search again.
Fix: a title now counts with the first alternative that it holds, which is told from the row itself, so no sort is needed. The hits are stored once and read twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1018 -> 798 s, shuffle 1.03 -> 0.76 GB, spill 0.31 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 1301 -> 564 MB; at 6 GB of input CPU 2868 -> 2209 s, shuffle 4.40 -> 3.95 GB, spill 3.52 -> 0.00 GB, read 1.26 -> 1.32 GB, longest task 74 -> 90 s, peak JVM execution memory of a task 1393 -> 565 MB; with hot keys, at 1 GB of input CPU 964 -> 728 s, shuffle 0.96 -> 0.70 GB, spill 0.06 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 1309 -> 564 MB.

@@ -74,7 +74,7 @@ def search_to_favorite_conversion(spark: SparkSession, data_dir: str) -> DataFra
     """For each search with regex hits: hits, and hits the same user added
     to favorites within the following hour."""
     queries = inputs.queries(spark, data_dir)
-    hits = srch.search(inputs.item_table(spark, data_dir), queries, mode="regex")
+    hits = stored(srch.search(inputs.item_table(spark, data_dir), queries, mode="regex").select("query_id", "item_id"), "hits")
     with_user = hits.join(queries.select("query_id", "user_id", "asked_at"), "query_id")
     adds = fav.dedup_edits(inputs.edits(spark, data_dir)).where(
         (F.col("op") == "add") & F.col("item_id").isNotNull()
